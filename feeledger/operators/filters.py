@@ -74,11 +74,15 @@ def filter_date_range(
     return sales.where((F.col("sale_date") >= start_col) & (F.col("sale_date") <= end_col))
 
 
-def filter_product(sales: DataFrame, product_name: str | None = None) -> DataFrame:
+def _text_col(value: str | Column) -> Column:
+    return value if isinstance(value, Column) else F.lit(value)
+
+
+def filter_product(sales: DataFrame, product_name: str | Column | None = None) -> DataFrame:
     """Sales of one product matched exactly (case and spaces count); None keeps every sale."""
     if product_name is None:
         return sales
-    return sales.where(F.col("product_name") == F.lit(product_name))
+    return sales.where(F.col("product_name") == _text_col(product_name))
 
 
 def branch_lookup(branches: DataFrame, name: str | None = None, branch_id: int | None = None) -> DataFrame:
@@ -93,12 +97,12 @@ def branch_lookup(branches: DataFrame, name: str | None = None, branch_id: int |
     return b
 
 
-def first_branch_id(branches: DataFrame, name: str) -> Column:
+def first_branch_id(branches: DataFrame, name: str | Column) -> Column:
     """Scalar: the lowest branch_id whose name equals ``name`` exactly, NULL when none."""
-    return branches.where(F.col("branch_name") == F.lit(name)).agg(F.min("branch_id")).scalar()
+    return branches.where(F.col("branch_name") == _text_col(name)).agg(F.min("branch_id")).scalar()
 
 
-def filter_branch(sales: DataFrame, branches: DataFrame, branch_name: str | None = None) -> DataFrame:
+def filter_branch(sales: DataFrame, branches: DataFrame, branch_name: str | Column | None = None) -> DataFrame:
     """Sales of the branch chosen by exact name (the lowest id of that name); None keeps all.
 
     The chosen id is a one-row scalar subquery, evaluated once and compared per row,

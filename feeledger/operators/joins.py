@@ -8,7 +8,7 @@ Only one-row results (a resolved user) are referenced as scalar subqueries.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.text import equals_folded, folded, is_super_admin
@@ -83,9 +83,10 @@ def sales_for_user(sales: DataFrame, branches: DataFrame, users: DataFrame, user
     return sales_for_scope(sales, branches, resolve_user(users, username))
 
 
-def sales_for_branch_name(sales: DataFrame, branches: DataFrame, branch_name: str) -> DataFrame:
+def sales_for_branch_name(sales: DataFrame, branches: DataFrame, branch_name: str | Column) -> DataFrame:
     """Sales of every branch whose name matches ignoring case and trailing spaces."""
-    ids = branches.where(folded("branch_name") == F.lit(branch_name.rstrip(" ").lower())).select("branch_id")
+    name = branch_name if isinstance(branch_name, Column) else F.lit(branch_name)
+    ids = branches.where(folded("branch_name") == folded(name)).select("branch_id")
     return sales.join(ids, "branch_id", "left_semi").select(*SALE_COLUMNS)
 
 
