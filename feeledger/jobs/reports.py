@@ -468,3 +468,48 @@ NEWEST_SALES_FIRST_SQL = f"SELECT {SALE_COLS_SQL} FROM customer_sales ORDER BY s
 def run_report(spark: SparkSession, root: str) -> DataFrame:
     """Every canned report run by name over the tables: ``(report_name, row_count)``."""
     return report_row_counts(ledger(spark, root).as_dict())
+
+# --- further receivables reports -------------------------------------------------
+
+
+def receivables_aging(spark: SparkSession, root: str) -> DataFrame:
+    """Owed money by branch name and age bucket as of the ledger's snapshot date."""
+    t = ledger(spark, root)
+    return agg.receivables_aging(t.sales, t.branches, snapshot_date(t.payments))
+
+
+RECEIVABLES_AGING_SQL = """
+WITH d AS (SELECT max(payment_date) AS as_of FROM payment_splits),
+a AS (SELECT s.branch_id, s.sale_id, s.pending_amount, date_diff('day', s.sale_date, d.as_of) AS age
+      FROM customer_sales s, d WHERE s.pending_amount > 0)
+SELECT b.branch_name,
+       CASE WHEN age < 0 THEN 'dated_after_as_of' WHEN age <= 30 THEN '0-30' WHEN age <= 60 THEN '31-60'
+            WHEN age <= 90 THEN '61-90' WHEN age <= 180 THEN '91-180' ELSE '181+' END AS age_bucket,
+       COUNT(a.sale_id) AS sales_count, CAST(SUM(a.pending_amount) AS DECIMAL(23,2)) AS total_pending
+FROM a JOIN branches b ON a.branch_id = b.branch_id
+GROUP BY 1, 2
+"""
+
+
+def monthly_collections(spark: SparkSession, root: str) -> DataFrame:
+    return agg.monthly_collections(ledger(spark, root).payments)
+
+
+MONTHLY_COLLECTIONS_SQL = """
+SELECT CAST(year(payment_date) AS INTEGER) AS year, CAST(month(payment_date) AS INTEGER) AS month,
+       COUNT(*) AS payments_count, CAST(SUM(amount_paid) AS DECIMAL(22,2)) AS total_collected
+FROM payment_splits GROUP BY 1, 2 ORDER BY 1, 2
+"""
+
+
+def customer_balances(spark: SparkSession, root: str) -> DataFrame:
+    return agg.customer_balances(ledger(spark, root).sales)
+
+
+CUSTOMER_BALANCES_SQL = """
+SELECT name, mobile_number, COUNT(sale_id) AS sales_count,
+       CAST(SUM(gross_sales) AS DECIMAL(22,2)) AS total_gross,
+       CAST(SUM(received_amount) AS DECIMAL(22,2)) AS total_received,
+       CAST(SUM(pending_amount) AS DECIMAL(23,2)) AS total_pending
+FROM customer_sales GROUP BY name, mobile_number
+"""

@@ -122,3 +122,58 @@ def monthly_sales_summary(sales: DataFrame) -> DataFrame:
 def next_sale_id(sales: DataFrame) -> DataFrame:
     """One row: the highest sale id plus one, or 1 for an empty table."""
     return sales.agg((F.coalesce(F.max("sale_id"), F.lit(0).cast(LongType())) + 1).alias("next_sale_id"))
+
+
+# Upper bounds (days since the sale, inclusive) of the receivables aging buckets.
+AGING_BUCKETS = [(30, "0-30"), (60, "31-60"), (90, "61-90"), (180, "91-180")]
+AGING_OLDEST = "181+"
+AGING_FUTURE = "dated_after_as_of"
+
+
+def receivables_aging(sales: DataFrame, branches: DataFrame, as_of) -> DataFrame:
+    """Money still owed per branch name and age bucket (days from sale date to as_of).
+
+    Only sales with stored pending above 0 count; sales dated after as_of form
+    their own bucket. Aggregated per (branch_id, bucket) before the branch join.
+    """
+    age = F.datediff(as_of if not isinstance(as_of, str) else F.lit(as_of), F.col("sale_date"))
+    bucket = F.when(age < 0, F.lit(AGING_FUTURE))
+    for upper, label in AGING_BUCKETS:
+        bucket = bucket.when(age <= upper, F.lit(label))
+    bucket = bucket.otherwise(F.lit(AGING_OLDEST))
+    per_branch = (
+        sales.where(F.col("pending_amount") > 0)
+        .groupBy("branch_id", bucket.alias("age_bucket"))
+        .agg(F.count("sale_id").alias("sales_count"), F.sum("pending_amount").alias("total_pending"))
+    )
+    return (
+        per_branch.join(branches.select("branch_id", "branch_name"), "branch_id", "inner")
+        .groupBy("branch_name", "age_bucket")
+        .agg(
+            F.sum("sales_count").cast(LongType()).alias("sales_count"),
+            F.sum("total_pending").cast(SUM_PENDING).alias("total_pending"),
+        )
+    )
+
+
+def monthly_collections(payments: DataFrame) -> DataFrame:
+    """Money collected and instalments received per calendar month of payment, ascending."""
+    return (
+        payments.groupBy(F.year("payment_date").alias("year"), F.month("payment_date").alias("month"))
+        .agg(F.count(F.lit(1)).alias("payments_count"), F.sum("amount_paid").alias("total_collected"))
+        .orderBy("year", "month")
+    )
+
+
+def customer_balances(sales: DataFrame) -> DataFrame:
+    """Per customer (name and mobile number as stored): sales count and gross, received, pending totals.
+
+    Repeat customers share name and mobile; rows without either still form their
+    own group, and map-side partial aggregation keeps such a large group cheap.
+    """
+    return sales.groupBy("name", "mobile_number").agg(
+        F.count("sale_id").alias("sales_count"),
+        F.sum("gross_sales").alias("total_gross"),
+        F.sum("received_amount").alias("total_received"),
+        F.sum("pending_amount").alias("total_pending"),
+    )
