@@ -40,8 +40,15 @@ class LedgerUpdate:
         return self.sales.where(F.col("received_amount") > F.col("gross_sales"))
 
 
-def _touched_totals(payments: DataFrame, keys: DataFrame) -> tuple[DataFrame, bool]:
-    """(sale_id, paid) for every distinct touched sale; paid is NULL when nothing was paid."""
+def sale_totals(payments: DataFrame, keys: DataFrame) -> tuple[DataFrame, bool]:
+    """(sale_id, _paid) for every distinct non-NULL key; _paid is NULL when nothing was paid.
+
+    Returns the totals and whether they are small enough to broadcast. The key
+    set is counted first: up to BROADCAST_KEY_LIMIT ids it is broadcast and the
+    payments are filtered and partially aggregated map-side; beyond that all
+    payments are aggregated per sale before the keys join the result, so raw
+    payments of a hot sale are never shuffled to one task.
+    """
     k = keys.select("sale_id").where(F.col("sale_id").isNotNull()).distinct()
     small = k.count() <= BROADCAST_KEY_LIMIT
     if small:
@@ -51,7 +58,7 @@ def _touched_totals(payments: DataFrame, keys: DataFrame) -> tuple[DataFrame, bo
         )
     else:
         totals = payments.groupBy("sale_id").agg(F.sum("amount_paid").alias("_paid"))
-    return k.join(totals, "sale_id", "left").withColumn("_touched", F.lit(True)), small
+    return k.join(totals, "sale_id", "left"), small
 
 
 def rebalance(sales: DataFrame, payments: DataFrame, keys: DataFrame | None = None) -> DataFrame:
@@ -66,7 +73,8 @@ def rebalance(sales: DataFrame, payments: DataFrame, keys: DataFrame | None = No
         joined = sales.join(totals, "sale_id", "left")
         touched = F.lit(True)
     else:
-        marked, small = _touched_totals(payments, keys)
+        totals, small = sale_totals(payments, keys)
+        marked = totals.withColumn("_touched", F.lit(True))
         joined = sales.join(F.broadcast(marked) if small else marked, "sale_id", "left")
         touched = F.col("_touched").isNotNull()
     recomputed = balance_columns(F.col("gross_sales"), F.coalesce(F.col("_paid"), F.lit(0)))
@@ -111,7 +119,7 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_seq"])
 
 
-def _new_payment_rows(changes: DataFrame) -> DataFrame:
+def new_payment_rows(changes: DataFrame) -> DataFrame:
     return changes.select(
         "payment_id",
         F.col("new_sale_id").alias("sale_id"),
@@ -123,7 +131,7 @@ def _new_payment_rows(changes: DataFrame) -> DataFrame:
 
 def apply_payment_inserts(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
     """Append inserted payments and rebalance every sale they name."""
-    inserted = _new_payment_rows(distinct_changes(changes).where(F.col("change_type") == "insert"))
+    inserted = new_payment_rows(distinct_changes(changes).where(F.col("change_type") == "insert"))
     new_payments = payments.select(*PAYMENT_COLUMNS).unionByName(inserted)
     new_sales = rebalance(sales, new_payments, inserted.select("sale_id"))
     return LedgerUpdate(new_sales, new_payments)
@@ -131,28 +139,44 @@ def apply_payment_inserts(sales: DataFrame, payments: DataFrame, changes: DataFr
 
 def apply_payment_updates(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
     """Replace edited payments (the highest change_seq per payment wins) and rebalance
-    both the sale each payment left and the sale it moved to. Unknown ids change nothing."""
+    both the sale each payment left and the sale it moved to. Unknown ids change nothing.
+
+    The payments are joined once to the winning edits; the new payment table and the
+    touched sales both come from that one join.
+    """
     updates = distinct_changes(changes).where(F.col("change_type") == "update")
+    new_cols = ["new_sale_id", "new_payment_date", "new_amount", "new_payment_method"]
     winning = (
         updates.groupBy("payment_id")
-        .agg(F.max_by(F.struct(*[c for c in updates.columns if c.startswith("new_")]), "change_seq").alias("w"))
-        .select("payment_id", "w.*")
+        .agg(F.max_by(F.struct(*new_cols), "change_seq").alias("_w"))
+        .withColumn("_edited", F.lit(True))
     )
-    before = payments.join(winning.select("payment_id"), "payment_id", "left_semi")
-    after = _new_payment_rows(winning.join(payments.select("payment_id"), "payment_id", "left_semi"))
-    new_payments = payments.select(*PAYMENT_COLUMNS).join(
-        winning.select("payment_id"), "payment_id", "left_anti"
-    ).unionByName(after)
-    keys = before.select("sale_id").unionByName(after.select("sale_id"))
+    joined = payments.select(*PAYMENT_COLUMNS).join(winning, "payment_id", "left")
+    edited = F.col("_edited").isNotNull()
+    new_payments = joined.select(
+        "payment_id",
+        F.when(edited, F.col("_w.new_sale_id")).otherwise(F.col("sale_id")).alias("sale_id"),
+        F.when(edited, F.col("_w.new_payment_date")).otherwise(F.col("payment_date")).alias("payment_date"),
+        F.when(edited, F.col("_w.new_amount")).otherwise(F.col("amount_paid")).alias("amount_paid"),
+        F.when(edited, F.col("_w.new_payment_method")).otherwise(F.col("payment_method")).alias("payment_method"),
+    )
+    hits = joined.where(edited)
+    keys = hits.select("sale_id").unionByName(hits.select(F.col("_w.new_sale_id").alias("sale_id")))
     return LedgerUpdate(rebalance(sales, new_payments, keys), new_payments)
 
 
 def apply_payment_deletes(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
     """Remove deleted payments and rebalance the sales that lost them (0.00 when none remain)."""
-    deleted = changes.where(F.col("change_type") == "delete").select("payment_id").distinct()
-    removed = payments.join(deleted, "payment_id", "left_semi")
-    new_payments = payments.select(*PAYMENT_COLUMNS).join(deleted, "payment_id", "left_anti")
-    return LedgerUpdate(rebalance(sales, new_payments, removed.select("sale_id")), new_payments)
+    deleted = (
+        changes.where(F.col("change_type") == "delete")
+        .select("payment_id")
+        .distinct()
+        .withColumn("_deleted", F.lit(True))
+    )
+    joined = payments.select(*PAYMENT_COLUMNS).join(deleted, "payment_id", "left")
+    new_payments = joined.where(F.col("_deleted").isNull()).select(*PAYMENT_COLUMNS)
+    removed = joined.where(F.col("_deleted").isNotNull()).select("sale_id")
+    return LedgerUpdate(rebalance(sales, new_payments, removed), new_payments)
 
 
 def apply_payment_changes(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
@@ -162,30 +186,39 @@ def apply_payment_changes(sales: DataFrame, payments: DataFrame, changes: DataFr
     Only the last change of each payment decides its final row: a delete removes it,
     an insert sets it, and an update sets it only if the payment exists just before,
     which depends on the latest earlier insert or delete (or, when none, on whether
-    the payment was stored). This is one aggregation per payment id instead of a
-    sequential replay.
+    the payment was stored). This is one aggregation per payment id and one outer
+    join with the payments instead of a sequential replay.
     """
     log = distinct_changes(changes).where(F.col("change_type").isin(*CHANGE_TYPES))
     new_cols = ["new_sale_id", "new_payment_date", "new_amount", "new_payment_method"]
     per_payment = log.groupBy("payment_id").agg(
-        F.max_by(F.struct("change_type", *new_cols), "change_seq").alias("last"),
+        F.max_by(F.struct("change_type", *new_cols), "change_seq").alias("_last"),
         F.max_by(
             "change_type", F.when(F.col("change_type") != "update", F.col("change_seq"))
-        ).alias("last_set_or_delete"),
+        ).alias("_last_set_or_delete"),
+        F.lit(True).alias("_changed"),
     )
-    stored = payments.select("payment_id", F.lit(True).alias("_stored"))
-    decided = per_payment.join(stored, "payment_id", "left").withColumn(
-        "_present",
-        F.when(F.col("last.change_type") == "delete", F.lit(False))
-        .when(F.col("last.change_type") == "insert", F.lit(True))
-        .when(F.col("last_set_or_delete") == "insert", F.lit(True))
-        .when(F.col("last_set_or_delete") == "delete", F.lit(False))
-        .otherwise(F.coalesce(F.col("_stored"), F.lit(False))),
+    stored = payments.select(*PAYMENT_COLUMNS).withColumn("_stored", F.lit(True))
+    merged = stored.join(per_payment, "payment_id", "full_outer")
+    last_type = F.col("_last.change_type")
+    present = (
+        F.when(F.col("_changed").isNull(), F.lit(True))
+        .when(last_type == "delete", F.lit(False))
+        .when(last_type == "insert", F.lit(True))
+        .when(F.col("_last_set_or_delete") == "insert", F.lit(True))
+        .when(F.col("_last_set_or_delete") == "delete", F.lit(False))
+        .otherwise(F.col("_stored").isNotNull())
+    )
+    changed = F.col("_changed").isNotNull()
+    new_payments = merged.where(present).select(
+        "payment_id",
+        F.when(changed, F.col("_last.new_sale_id")).otherwise(F.col("sale_id")).alias("sale_id"),
+        F.when(changed, F.col("_last.new_payment_date")).otherwise(F.col("payment_date")).alias("payment_date"),
+        F.when(changed, F.col("_last.new_amount")).otherwise(F.col("amount_paid")).alias("amount_paid"),
+        F.when(changed, F.col("_last.new_payment_method")).otherwise(F.col("payment_method")).alias(
+            "payment_method"
+        ),
     )
-    final_rows = _new_payment_rows(decided.where("_present").select("payment_id", "last.*"))
-    new_payments = payments.select(*PAYMENT_COLUMNS).join(
-        per_payment.select("payment_id"), "payment_id", "left_anti"
-    ).unionByName(final_rows)
     keys = log.select(F.col("old_sale_id").alias("sale_id")).unionByName(
         log.select(F.col("new_sale_id").alias("sale_id"))
     )
