@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feeledger.operators.balances import rebalance
 from feeledger.operators.quality import integrity_audit
 from feeledger.sources.csv_exports import (
+    LoadResult,
     load_branches_csv,
     load_payments_csv,
     load_sales_csv,
@@ -27,7 +28,17 @@ from feeledger.sources.versions import read_current, write_tables
 class Bootstrap:
     tables: dict[str, DataFrame]
     quarantine: DataFrame
-    violations: DataFrame
+    loads: tuple[LoadResult, ...] = ()
+    audited: DataFrame | None = None
+
+    def violations(self) -> DataFrame:
+        """Integrity violations of the tables (planned on first use; planning is not free)."""
+        return self.audited if self.audited is not None else integrity_audit(self.tables)
+
+    def release(self) -> None:
+        """Drop the persisted parses of the exports."""
+        for load in self.loads:
+            load.unpersist()
 
 
 def bootstrap_ledger(lines: DataFrame) -> Bootstrap:
@@ -46,7 +57,7 @@ def bootstrap_ledger(lines: DataFrame) -> Bootstrap:
         lambda a, b: a.unionByName(b),
         [branches.quarantine, users.quarantine, sales.quarantine, payments.quarantine],
     )
-    return Bootstrap(tables, quarantine, integrity_audit(tables))
+    return Bootstrap(tables, quarantine, (branches, users, sales, payments))
 
 
 def publish_bootstrap(spark: SparkSession, lines: DataFrame, root: str) -> Bootstrap:
@@ -58,9 +69,10 @@ def publish_bootstrap(spark: SparkSession, lines: DataFrame, root: str) -> Boots
     write_tables(spark, boot.tables, root)
     published = {name: read_current(spark, root, name) for name in boot.tables}
     boot.quarantine.write.mode("errorifexists").parquet(f"{root}/_quarantine")
+    boot.release()
     integrity_audit(published).write.mode("errorifexists").parquet(f"{root}/_violations")
     return Bootstrap(
         published,
         spark.read.parquet(f"{root}/_quarantine"),
-        spark.read.parquet(f"{root}/_violations"),
+        audited=spark.read.parquet(f"{root}/_violations"),
     )

@@ -28,14 +28,32 @@ def table_location(root: str, table: str, version: str) -> str:
     return f"{root.rstrip('/')}/{table}/{version}"
 
 
-def write_tables(spark: SparkSession, tables: dict[str, DataFrame], root: str) -> DataFrame:
+# Columns each fact table is sorted by inside every written file, so Parquet
+# row-group statistics let filters and lookups on them skip most of a file.
+CLUSTER_KEYS = {
+    "customer_sales": ["branch_id", "sale_id"],
+    "payment_splits": ["sale_id", "payment_id"],
+}
+
+
+def write_tables(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    root: str,
+    cluster_keys: dict[str, list[str]] | None = None,
+) -> DataFrame:
     """Write every table to a new version folder, then commit the version.
 
-    Returns ``(table_name, row_count)`` counted by reading each written copy back.
+    Rows are sorted within each task by the table's cluster keys (no shuffle) so
+    each file's row groups cover narrow key ranges. Returns
+    ``(table_name, row_count)`` counted by reading each written copy back.
     """
+    keys = CLUSTER_KEYS if cluster_keys is None else cluster_keys
     version = _version_id()
     for table, df in tables.items():
-        df.write.mode("errorifexists").parquet(table_location(root, table, version))
+        cols = [c for c in keys.get(table, []) if c in df.columns]
+        out = df.sortWithinPartitions(*cols) if cols else df
+        out.write.mode("errorifexists").parquet(table_location(root, table, version))
     counts = [
         spark.read.parquet(table_location(root, table, version)).agg(
             F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("row_count")

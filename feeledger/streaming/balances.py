@@ -86,7 +86,10 @@ def start_balance_stream(
     try:
         spark.read.parquet(opening_path).schema
     except Exception:
-        opening_balances(sales, payments).write.mode("overwrite").parquet(opening_path)
+        # Sorted by sale, so each batch's lookups touch narrow row-group ranges.
+        opening_balances(sales, payments).sortWithinPartitions("sale_id").write.mode("overwrite").parquet(
+            opening_path
+        )
 
     reader = spark.readStream.schema(PAYMENT_CHANGES)
     if max_files_per_trigger:
