@@ -9,23 +9,28 @@ as 0). The stream:
    no watermark, because a change of any age still counts);
 3. sums the signed deltas per sale in a stateful aggregation (update mode);
 4. in ``foreachBatch``, joins the updated sums to the opening balances and
-   writes the new balances of the touched sales under ``batch_id=<n>``.
+   writes the new balances of the touched sales under ``batch_id=<n>``, in a
+   fresh attempt folder, so a replayed batch never overwrites or deletes.
 
 The opening balances (each sale's gross and the sum of its stored payments) are
-materialised once beside the checkpoint, so a micro-batch never re-aggregates
-the payment table. A restarted query resumes from its checkpoint: the dedup and
-sum states are restored, and a replayed batch overwrites its own output folder,
-so no change counts twice and none is lost. State lives in the RocksDB store
+published once beside the checkpoint as a committed table version, so a
+micro-batch never re-aggregates the payment table and a crash while writing it
+is never read. A restarted query resumes from its checkpoint: the dedup and sum
+states are restored, and a replayed batch adds an identical attempt, so no
+change counts twice and none is lost. State lives in the RocksDB store
 when the session selects it; it holds one row per change_seq and per sale.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.functions.ledger import status_expr
 from feeledger.schemas import MONEY, PAYMENT_CHANGES, PENDING
+from feeledger.sources.versions import current_version, table_location, write_tables
 
 BALANCE_COLUMNS = ["sale_id", "received_amount", "pending_amount", "status"]
 
@@ -82,14 +87,11 @@ def start_balance_stream(
     Returns the StreamingQuery. ``<location>/balances/batch_id=<n>`` holds each
     batch's new balances of the sales it touched.
     """
-    opening_path = f"{location}/opening"
-    try:
-        spark.read.parquet(opening_path).schema
-    except Exception:
+    opening_root = f"{location}/opening"
+    if current_version(spark, opening_root) is None:
         # Sorted by sale, so each batch's lookups touch narrow row-group ranges.
-        opening_balances(sales, payments).sortWithinPartitions("sale_id").write.mode("overwrite").parquet(
-            opening_path
-        )
+        write_tables(spark, {"opening": opening_balances(sales, payments)}, opening_root, {"opening": ["sale_id"]})
+    opening_path = table_location(opening_root, "opening", current_version(spark, opening_root))
 
     reader = spark.readStream.schema(PAYMENT_CHANGES)
     if max_files_per_trigger:
@@ -103,8 +105,13 @@ def start_balance_stream(
     output = f"{location}/balances"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # A replayed batch writes a second, identical attempt beside the first;
+        # nothing is ever overwritten or deleted.
         opening = batch.sparkSession.read.parquet(opening_path)
-        balances_from_net(batch, opening).write.mode("overwrite").parquet(f"{output}/batch_id={batch_id}")
+        attempt = uuid.uuid4().hex
+        balances_from_net(batch, opening).write.mode("errorifexists").parquet(
+            f"{output}/batch_id={batch_id}/attempt={attempt}"
+        )
 
     writer = (
         net.writeStream.outputMode("update")
@@ -122,6 +129,7 @@ def current_balances(spark: SparkSession, location: str, with_flag: bool = False
     except Exception:
         schema = "sale_id bigint, received_amount decimal(12,2), pending_amount decimal(13,2), status string"
         return spark.createDataFrame([], schema + (", overpaid boolean" if with_flag else ""))
+    # Attempts of one batch carry identical rows, so any row of the latest batch will do.
     latest = out.groupBy("sale_id").agg(
         F.max_by(F.struct(*BALANCE_COLUMNS[1:], "overpaid"), "batch_id").alias("b")
     )
