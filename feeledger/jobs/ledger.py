@@ -19,9 +19,8 @@ from feeledger.operators.quality import check_no_overpayment
 from feeledger.session import new_location, shared_root
 from feeledger.sources.versions import read_current, write_tables
 
-SALE_OUT = (
-    "sale_id, branch_id, sale_date, name, mobile_number, product_name, gross_sales"
-)
+# Sale columns a rebalance never changes.
+_KEPT_SALE_COLS_SQL = "sale_id, branch_id, sale_date, name, mobile_number, product_name, gross_sales"
 
 
 def _publish(spark: SparkSession, tables: dict[str, DataFrame], kind: str) -> str:
@@ -42,7 +41,7 @@ r AS (SELECT s.*, (t.sale_id IS NOT NULL) AS hit, CAST(coalesce(tot.paid, 0) AS
       FROM customer_sales s
       LEFT JOIN (SELECT DISTINCT sale_id FROM touched) t ON s.sale_id = t.sale_id
       LEFT JOIN tot ON s.sale_id = tot.sale_id)
-SELECT {SALE_OUT},
+SELECT {_KEPT_SALE_COLS_SQL},
        CASE WHEN hit THEN paid ELSE received_amount END AS received_amount,
        CASE WHEN hit THEN CAST(gross_sales - paid AS DECIMAL(13,2)) ELSE pending_amount END AS pending_amount,
        CASE WHEN hit THEN (CASE WHEN gross_sales - paid <= 0 THEN 'Close' ELSE 'Open' END) ELSE status END

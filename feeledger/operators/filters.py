@@ -19,7 +19,7 @@ from feeledger.schemas import PENDING, SALE_COLUMNS
 DateLike = dt.date | str | Column | None
 
 
-def _date_col(value: dt.date | str | Column) -> Column:
+def as_date_col(value: dt.date | str | Column) -> Column:
     if isinstance(value, Column):
         return value
     if isinstance(value, str):
@@ -60,9 +60,9 @@ def high_value_sales(sales: DataFrame, threshold: Decimal | int | str = Decimal(
 
 def date_bounds(start: DateLike = None, end: DateLike = None, as_of: DateLike = None) -> tuple[Column, Column]:
     """Inclusive bounds; by default the 31 days ending on as_of (today when not given)."""
-    as_of_col = F.current_date() if as_of is None else _date_col(as_of)
-    start_col = F.date_sub(as_of_col, 30) if start is None else _date_col(start)
-    end_col = as_of_col if end is None else _date_col(end)
+    as_of_col = F.current_date() if as_of is None else as_date_col(as_of)
+    start_col = F.date_sub(as_of_col, 30) if start is None else as_date_col(start)
+    end_col = as_of_col if end is None else as_date_col(end)
     return start_col, end_col
 
 
