@@ -268,13 +268,12 @@ def add_payments(spark: SparkSession, root: str) -> DataFrame:
         requests, t.sales, t.payments, t.users, as_of=batch_date(requests), judged=judged
     )
     accepted = result.accepted.checkpoint()
-    new_payments = t.payments.unionByName(accepted.select(*t.payments.columns))
-    new_sales = balances.rebalance(t.sales, new_payments, accepted.select("sale_id"))
+    update = result.ledger_update(accepted)
     out = _publish(
         spark,
         {
-            "customer_sales": new_sales,
-            "payment_splits": new_payments,
+            "customer_sales": update.sales,
+            "payment_splits": update.payments,
             "payment_intake_accepted": accepted,
             "payment_intake_rejected": result.rejected,
         },
