@@ -297,3 +297,69 @@ WRITE_TABLES_SQL = """
 SELECT 'customer_sales' AS table_name, COUNT(*) AS row_count FROM customer_sales
 UNION ALL SELECT 'payment_splits', COUNT(*) FROM payment_splits
 """
+
+
+def _admit_step(state: str) -> str:
+    """One admission step: reject reason and new state of request ``n`` given ``state``."""
+    return f"""
+SELECT sale_id, rn, request_seq, reason,
+       CAST(CASE WHEN reason IS NULL THEN paid + amount ELSE paid END AS DECIMAL(38,2)) AS paid,
+       CAST(CASE WHEN reason IS NULL THEN gross - paid - amount ELSE pending END AS DECIMAL(38,2)) AS pending,
+       CASE WHEN reason IS NULL THEN gross - paid - amount > 0 ELSE is_open END AS is_open
+FROM (SELECT n.sale_id, n.rn, n.request_seq, n.amount, n.gross, {state},
+             CASE WHEN NOT is_open THEN 'not_open'
+                  WHEN n.amount <= 0 THEN 'not_positive'
+                  WHEN n.amount > pending THEN 'above_pending'
+                  WHEN NOT n.method_ok THEN 'bad_method'
+                  WHEN paid + n.amount > n.gross THEN 'overpayment' END AS reason
+      FROM {{source}})"""
+
+
+# Requests of a sale are admitted one by one in request_seq order: a recursive walk
+# over each sale's numbered requests, carrying paid, pending and open.
+VALIDATED_PAYMENTS_SQL = """
+WITH RECURSIVE
+paid0 AS (SELECT sale_id, SUM(amount_paid) AS paid FROM payment_splits GROUP BY sale_id),
+j AS (SELECT r.request_seq, r.sale_id, r.amount_paid AS amount, r.payment_method,
+             s.sale_id AS known, s.branch_id AS sale_branch, s.gross_sales AS gross,
+             CAST(coalesce(p.paid, 0) AS DECIMAL(38,2)) AS paid0,
+             CAST(coalesce(s.pending_amount, s.gross_sales - coalesce(p.paid, 0)) AS DECIMAL(38,2)) AS pending0,
+             coalesce(lower(rtrim(s.status)) = 'open', false) AS open0,
+             u.user_id AS submitter, u.role, u.branch_id AS user_branch,
+             coalesce(lower(rtrim(r.payment_method)) IN ('cash', 'upi', 'card'), false) AS method_ok
+      FROM payment_requests r
+      LEFT JOIN customer_sales s ON r.sale_id = s.sale_id
+      LEFT JOIN paid0 p ON r.sale_id = p.sale_id
+      LEFT JOIN users u ON r.submitted_by = u.user_id),
+fixed AS (SELECT request_seq,
+                 CASE WHEN known IS NULL THEN 'unknown_sale'
+                      WHEN submitter IS NULL OR NOT (coalesce(lower(rtrim(role)) = 'super admin', false)
+                           OR coalesce(user_branch = sale_branch, false)) THEN 'out_of_scope' END AS reason
+          FROM j),
+queue AS (SELECT j.*, row_number() OVER (PARTITION BY j.sale_id ORDER BY j.request_seq) AS rn
+          FROM j JOIN fixed f ON j.request_seq = f.request_seq WHERE f.reason IS NULL),
+walk AS (""" + _admit_step("n.paid0 AS paid, n.pending0 AS pending, n.open0 AS is_open").replace(
+    "{source}", "queue n WHERE n.rn = 1"
+) + """
+         UNION ALL
+         """ + _admit_step("w.paid AS paid, w.pending AS pending, w.is_open AS is_open").replace(
+    "{source}", "walk w JOIN queue n ON n.sale_id = w.sale_id AND n.rn = w.rn + 1"
+) + """)
+"""
+
+VALIDATE_NEW_PAYMENTS_SQL = VALIDATED_PAYMENTS_SQL + """
+SELECT request_seq, reason AS reject_reason FROM fixed WHERE reason IS NOT NULL
+UNION ALL
+SELECT request_seq, reason FROM walk
+"""
+
+ADD_PAYMENTS_SQL = VALIDATED_PAYMENTS_SQL + """
+, a AS (SELECT request_seq FROM walk WHERE reason IS NULL),
+d AS (SELECT CAST(max(submitted_at) AS DATE) AS as_of FROM payment_requests),
+k AS (SELECT coalesce(max(payment_id), 0) AS base FROM payment_splits)
+SELECT r.request_seq, CAST(k.base + row_number() OVER (ORDER BY r.request_seq) AS BIGINT) AS payment_id,
+       r.sale_id, d.as_of AS payment_date, r.amount_paid,
+       CASE lower(rtrim(r.payment_method)) WHEN 'cash' THEN 'Cash' WHEN 'upi' THEN 'UPI' ELSE 'Card' END
+         AS payment_method
+FROM payment_requests r JOIN a ON r.request_seq = a.request_seq, d, k
+"""

@@ -513,3 +513,37 @@ SELECT name, mobile_number, COUNT(sale_id) AS sales_count,
        CAST(SUM(pending_amount) AS DECIMAL(23,2)) AS total_pending
 FROM customer_sales GROUP BY name, mobile_number
 """
+
+
+# The canned catalogue with its default parameters, one statement per report name.
+CATALOGUE_SQL = {
+    "all_sales": ALL_SALES_SQL,
+    "all_branches": ALL_BRANCHES_SQL,
+    "all_payments": ALL_PAYMENTS_SQL,
+    "open_sales": OPEN_SALES_SQL,
+    "sales_for_branch_name": f"""SELECT {SALE_COLS_SQL} FROM customer_sales WHERE branch_id IN
+        (SELECT branch_id FROM branches WHERE lower(rtrim(branch_name)) = 'chennai')""",
+    "total_gross_sales": TOTAL_GROSS_SALES_SQL,
+    "total_received_amount": TOTAL_RECEIVED_AMOUNT_SQL,
+    "total_pending_amount": TOTAL_PENDING_AMOUNT_SQL,
+    "sales_count_by_branch": SALES_COUNT_BY_BRANCH_SQL,
+    "average_gross_sales": AVERAGE_GROSS_SALES_SQL,
+    "sale_details_with_branch": SALE_DETAILS_WITH_BRANCH_SQL,
+    "payment_total_by_sale": PAYMENT_TOTAL_BY_SALE_SQL,
+    "gross_sales_by_branch": GROSS_SALES_BY_BRANCH_SQL,
+    "sales_with_payment_method": SALES_WITH_PAYMENT_METHOD_SQL,
+    "sales_with_branch_admin": SALES_WITH_BRANCH_ADMIN_SQL,
+    "high_pending_sales": HIGH_PENDING_SALES_SQL,
+    "top_sales": TOP_SALES_SQL,
+    "top_branch": TOP_BRANCH_SQL,
+    "monthly_sales_summary": MONTHLY_SALES_SUMMARY_SQL,
+    "collection_by_payment_method": COLLECTION_BY_PAYMENT_METHOD_SQL,
+    "closed_sales": CLOSED_SALES_SQL,
+    "daily_sales_trend": DAILY_SALES_TREND_SQL,
+    "customer_pending_report": CUSTOMER_PENDING_REPORT_SQL,
+    "high_value_sales": HIGH_VALUE_SALES_SQL,
+}
+
+RUN_REPORT_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS report_name, COUNT(*) AS row_count FROM ({sql})" for name, sql in CATALOGUE_SQL.items()
+)
