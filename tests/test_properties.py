@@ -123,3 +123,37 @@ def test_admission_equals_sequential_loop(spark, rows):
         [r.asDict() for r in users.collect()],
     )
     assert got == expected
+
+
+hot_rows = st.lists(
+    st.tuples(
+        st.integers(-50, 900).map(lambda c: D(c).scaleb(-2)),
+        st.sampled_from(["Cash", "Cash", "Cash", "UPI", "Cheque"]),
+    ),
+    min_size=50,
+    max_size=400,
+)
+
+
+@SETTINGS
+@given(rows=hot_rows, pending=st.integers(0, 40000), stored_open=st.booleans())
+def test_admission_of_one_hot_sale_equals_sequential_loop(spark, rows, pending, stored_open):
+    users = spark.createDataFrame([(1, "a", "a@x.example", None, "Super Admin")], USERS)
+    gross = D("300.00")
+    sales = spark.createDataFrame(
+        [(1, 1, DAY, "hot", None, "AI", gross, None, D(pending).scaleb(-2), "Open" if stored_open else "Close")],
+        CUSTOMER_SALES,
+    )
+    payments = spark.createDataFrame([(1, 1, DAY, D("20.00"), "Cash")], PAYMENT_SPLITS)
+    requests = spark.createDataFrame(
+        [(seq, dt.datetime(2026, 10, 2), 1, 1, amount, method) for seq, (amount, method) in enumerate(rows, 1)],
+        PAYMENT_REQUESTS,
+    ).repartition(3)
+    got = {r["request_seq"]: r["reject_reason"] for r in intake.validate_new_payments(requests, sales, payments, users).collect()}
+    expected = _brute_force_payments(
+        [r.asDict() for r in requests.collect()],
+        [r.asDict() for r in sales.collect()],
+        [r.asDict() for r in payments.collect()],
+        [r.asDict() for r in users.collect()],
+    )
+    assert got == expected
