@@ -29,6 +29,13 @@ REQUIRED_COLUMNS = {
     "payment_splits": ["sale_id", "payment_date", "payment_method"],
 }
 
+# Constrained text columns and their allowed values, per table.
+DOMAIN_RULES = {
+    "users": ("role", ROLES),
+    "customer_sales": ("status", STATUSES),
+    "payment_splits": ("payment_method", PAYMENT_METHODS),
+}
+
 
 def _violations(df: DataFrame, table: str, rule, key: str) -> DataFrame:
     return df.select(
@@ -91,13 +98,8 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
 
 def check_domains(tables: dict[str, DataFrame]) -> DataFrame:
     """Roles, statuses and methods outside their lists, ignoring case and trailing spaces."""
-    specs = (
-        ("users", "role", ROLES),
-        ("customer_sales", "status", STATUSES),
-        ("payment_splits", "payment_method", PAYMENT_METHODS),
-    )
     frames = []
-    for table, column, allowed in specs:
+    for table, (column, allowed) in DOMAIN_RULES.items():
         df = tables[table].where(~in_folded(column, allowed))
         frames.append(_violations(df, table, f"domain:{column}", LEDGER_KEYS[table]))
     return _union(frames)
@@ -115,17 +117,43 @@ def check_no_overpayment(sales: DataFrame) -> DataFrame:
     )
 
 
+def _row_rules(table: str) -> list:
+    """Rules judged on a row by itself: (rule name, column that is true on violation)."""
+    rules = [(f"not_null:{c}", F.col(c).isNull()) for c in REQUIRED_COLUMNS[table]]
+    if table in DOMAIN_RULES:
+        column, allowed = DOMAIN_RULES[table]
+        rules.append((f"domain:{column}", F.coalesce(~in_folded(column, allowed), F.lit(False))))
+    if table == "payment_splits":
+        rules.append(("positive_amount", F.coalesce(F.col("amount_paid") <= 0, F.lit(False))))
+    if table == "customer_sales":
+        rules.append(
+            ("no_overpayment", F.coalesce(F.col("received_amount") > F.col("gross_sales"), F.lit(False)))
+        )
+    return rules
+
+
+def check_row_rules(tables: dict[str, DataFrame]) -> DataFrame:
+    """Not-null, domain, positive-amount and overpayment violations with one scan per table."""
+    frames = []
+    for table, key in LEDGER_KEYS.items():
+        rules = F.array(*[F.when(hit, F.lit(name)) for name, hit in _row_rules(table)])
+        hits = tables[table].select(key, F.explode(F.filter(rules, lambda r: r.isNotNull())).alias("_rule"))
+        frames.append(_violations(hits, table, F.col("_rule"), key))
+    return _union(frames)
+
+
 def integrity_audit(tables: dict[str, DataFrame]) -> DataFrame:
-    """Every table integrity check over the four ledger tables, all violations together."""
+    """Every table integrity check over the four ledger tables, all violations together.
+
+    Row-local rules share one scan per table; keys, emails and references need
+    their own aggregation or join.
+    """
     return _union(
         [
             check_primary_keys(tables),
             check_unique_email(tables["users"]),
-            check_not_null(tables),
             check_foreign_keys(tables),
-            check_domains(tables),
-            check_positive_payment(tables["payment_splits"]),
-            check_no_overpayment(tables["customer_sales"]),
+            check_row_rules(tables),
         ]
     )
 
