@@ -157,3 +157,38 @@ def test_admission_of_one_hot_sale_equals_sequential_loop(spark, rows, pending,
         [r.asDict() for r in users.collect()],
     )
     assert got == expected
+
+
+batch_plans = st.tuples(
+    st.lists(st.tuples(st.integers(1, 4), st.integers(-100, 3000)), max_size=6),  # inserts: sale, cents
+    st.lists(st.tuples(st.integers(1, 6), st.integers(1, 4), st.integers(-100, 3000)), max_size=6),  # updates
+    st.lists(st.integers(1, 8), max_size=4),  # deletes
+)
+
+
+@SETTINGS
+@given(plan=batch_plans)
+def test_change_batches_from_a_reconciled_start_equal_one_reconcile(spark, plan):
+    inserts, updates, deletes = plan
+    sales = balances.reconcile_balances(_sales(spark), _payments(spark))
+    payments = _payments(spark)
+    seq = iter(range(1, 100))
+
+    def change(ctype, pid, sale, cents):
+        amount = D(cents).scaleb(-2)
+        new = ctype != "delete"
+        return (
+            next(seq), dt.datetime(2026, 10, 3), ctype, pid, None if ctype == "insert" else 1,
+            None, sale if new else None, amount if new else None, DAY if new else None, "UPI" if new else None,
+        )
+
+    steps = [
+        (balances.apply_payment_inserts, [change("insert", 100 + i, s, c) for i, (s, c) in enumerate(inserts)]),
+        (balances.apply_payment_updates, [change("update", p, s, c) for p, s, c in updates]),
+        (balances.apply_payment_deletes, [change("delete", p, None, 0) for p in deletes]),
+    ]
+    for op, rows in steps:
+        update = op(sales, payments, spark.createDataFrame(rows, PAYMENT_CHANGES))
+        sales, payments = update.sales, update.payments
+    once = balances.reconcile_balances(sales, payments)
+    assert sorted(sales.collect()) == sorted(once.collect())

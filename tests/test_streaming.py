@@ -69,3 +69,19 @@ def test_stream_flags_overpaid_sales(spark, data_dir):
     row = flagged[0]
     assert row["sale_id"] == sale["sale_id"]
     assert row["overpaid"] == (row["received_amount"] > sale["gross_sales"])
+
+
+def test_stream_balances_equal_the_batch_merge(spark, data_dir):
+    from feeledger.operators.balances import apply_payment_changes
+    from feeledger.streaming.balances import stream_sale_balances
+
+    root = f"{data_dir}/sf0.01"
+    t = read_ledger(spark, root)
+    changes = read_table(spark, root, "payment_changes")
+    feed = tempfile.mkdtemp(prefix="feed-")
+    _write_chunk(changes, feed, "all")
+    streamed = stream_sale_balances(spark, t.sales, t.payments, f"{feed}/*", tempfile.mkdtemp(prefix="stream-"))
+    merged = apply_payment_changes(t.sales, t.payments, changes).sales.join(streamed.select("sale_id"), "sale_id", "left_semi")
+    got = streamed.collect()
+    expected = merged.select("sale_id", "received_amount", "pending_amount", "status").collect()
+    assert same_rows(got, expected), diff(got, expected)
