@@ -40,17 +40,19 @@ class LedgerUpdate:
         return self.sales.where(F.col("received_amount") > F.col("gross_sales"))
 
 
-def sale_totals(payments: DataFrame, keys: DataFrame) -> tuple[DataFrame, bool]:
+def sale_totals(payments: DataFrame, keys: DataFrame, bound: int | None = None) -> tuple[DataFrame, bool]:
     """(sale_id, _paid) for every distinct non-NULL key; _paid is NULL when nothing was paid.
 
     Returns the totals and whether they are small enough to broadcast. The key
-    set is counted first: up to BROADCAST_KEY_LIMIT ids it is broadcast and the
-    payments are filtered and partially aggregated map-side; beyond that all
-    payments are aggregated per sale before the keys join the result, so raw
-    payments of a hot sale are never shuffled to one task.
+    set's size is proven first, by ``bound`` (an upper bound the caller knows,
+    such as the number of change rows) or else by counting the keys: up to
+    BROADCAST_KEY_LIMIT ids it is broadcast and the payments are filtered and
+    partially aggregated map-side; beyond that all payments are aggregated per
+    sale before the keys join the result, so raw payments of a hot sale are
+    never shuffled to one task.
     """
     k = keys.select("sale_id").where(F.col("sale_id").isNotNull()).distinct()
-    small = k.count() <= BROADCAST_KEY_LIMIT
+    small = (bound if bound is not None else k.count()) <= BROADCAST_KEY_LIMIT
     if small:
         k = F.broadcast(k)
         totals = payments.join(k, "sale_id", "left_semi").groupBy("sale_id").agg(
@@ -61,19 +63,22 @@ def sale_totals(payments: DataFrame, keys: DataFrame) -> tuple[DataFrame, bool]:
     return k.join(totals, "sale_id", "left"), small
 
 
-def rebalance(sales: DataFrame, payments: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+def rebalance(
+    sales: DataFrame, payments: DataFrame, keys: DataFrame | None = None, bound: int | None = None
+) -> DataFrame:
     """Recompute received, pending and status of the sales in ``keys`` (all when None).
 
     received_amount is the sum of the sale's non-null payment amounts (0.00 when
     none), so a stale stored value is replaced, not incremented. Payments of
     unknown sales touch nothing; sales not in ``keys`` keep their stored values.
+    ``bound``, when given, is an upper bound on the number of keys.
     """
     if keys is None:
         totals = payments.groupBy("sale_id").agg(F.sum("amount_paid").alias("_paid"))
         joined = sales.join(totals, "sale_id", "left")
         touched = F.lit(True)
     else:
-        totals, small = sale_totals(payments, keys)
+        totals, small = sale_totals(payments, keys, bound)
         marked = totals.withColumn("_touched", F.lit(True))
         joined = sales.join(F.broadcast(marked) if small else marked, "sale_id", "left")
         touched = F.col("_touched").isNotNull()
@@ -131,9 +136,10 @@ def new_payment_rows(changes: DataFrame) -> DataFrame:
 
 def apply_payment_inserts(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
     """Append inserted payments and rebalance every sale they name."""
-    inserted = new_payment_rows(distinct_changes(changes).where(F.col("change_type") == "insert"))
+    rows = changes.where(F.col("change_type") == "insert")
+    inserted = new_payment_rows(distinct_changes(rows))
     new_payments = payments.select(*PAYMENT_COLUMNS).unionByName(inserted)
-    new_sales = rebalance(sales, new_payments, inserted.select("sale_id"))
+    new_sales = rebalance(sales, new_payments, inserted.select("sale_id"), bound=rows.count())
     return LedgerUpdate(new_sales, new_payments)
 
 
@@ -144,7 +150,8 @@ def apply_payment_updates(sales: DataFrame, payments: DataFrame, changes: DataFr
     The payments are joined once to the winning edits; the new payment table and the
     touched sales both come from that one join.
     """
-    updates = distinct_changes(changes).where(F.col("change_type") == "update")
+    rows = changes.where(F.col("change_type") == "update")
+    updates = distinct_changes(rows)
     new_cols = ["new_sale_id", "new_payment_date", "new_amount", "new_payment_method"]
     winning = (
         updates.groupBy("payment_id")
@@ -162,21 +169,22 @@ def apply_payment_updates(sales: DataFrame, payments: DataFrame, changes: DataFr
     )
     hits = joined.where(edited)
     keys = hits.select("sale_id").unionByName(hits.select(F.col("_w.new_sale_id").alias("sale_id")))
-    return LedgerUpdate(rebalance(sales, new_payments, keys), new_payments)
+    # Each edit names at most two sales.
+    return LedgerUpdate(rebalance(sales, new_payments, keys, bound=2 * rows.count()), new_payments)
 
 
 def apply_payment_deletes(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
     """Remove deleted payments and rebalance the sales that lost them (0.00 when none remain)."""
+    rows = changes.where(F.col("change_type") == "delete")
     deleted = (
-        changes.where(F.col("change_type") == "delete")
-        .select("payment_id")
+        rows.select("payment_id")
         .distinct()
         .withColumn("_deleted", F.lit(True))
     )
     joined = payments.select(*PAYMENT_COLUMNS).join(deleted, "payment_id", "left")
     new_payments = joined.where(F.col("_deleted").isNull()).select(*PAYMENT_COLUMNS)
     removed = joined.where(F.col("_deleted").isNotNull()).select("sale_id")
-    return LedgerUpdate(rebalance(sales, new_payments, removed), new_payments)
+    return LedgerUpdate(rebalance(sales, new_payments, removed, bound=rows.count()), new_payments)
 
 
 def apply_payment_changes(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
@@ -189,7 +197,8 @@ def apply_payment_changes(sales: DataFrame, payments: DataFrame, changes: DataFr
     the payment was stored). This is one aggregation per payment id and one outer
     join with the payments instead of a sequential replay.
     """
-    log = distinct_changes(changes).where(F.col("change_type").isin(*CHANGE_TYPES))
+    rows = changes.where(F.col("change_type").isin(*CHANGE_TYPES))
+    log = distinct_changes(rows)
     new_cols = ["new_sale_id", "new_payment_date", "new_amount", "new_payment_method"]
     per_payment = log.groupBy("payment_id").agg(
         F.max_by(F.struct("change_type", *new_cols), "change_seq").alias("_last"),
@@ -222,7 +231,7 @@ def apply_payment_changes(sales: DataFrame, payments: DataFrame, changes: DataFr
     keys = log.select(F.col("old_sale_id").alias("sale_id")).unionByName(
         log.select(F.col("new_sale_id").alias("sale_id"))
     )
-    return LedgerUpdate(rebalance(sales, new_payments, keys), new_payments)
+    return LedgerUpdate(rebalance(sales, new_payments, keys, bound=2 * rows.count()), new_payments)
 
 
 def open_status(status_col: str = "status"):
