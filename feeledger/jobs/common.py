@@ -1,4 +1,4 @@
-"""Shared pieces of the table-folder jobs: reading the tables and the run's reference dates."""
+"""Shared pieces of the table-folder jobs: reading the tables and the as-of dates of a run."""
 
 from __future__ import annotations
 
