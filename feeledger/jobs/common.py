@@ -17,14 +17,15 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def snapshot_date(payments: DataFrame) -> Column:
-    """Scalar: the ledger's as-of date, the latest recorded payment date.
+    """The ledger's as-of date, the latest recorded payment date, as a literal.
 
     Sale dates may carry typo years far in the future, so the day the payment
-    book was last written is the trustworthy "today" of a stored snapshot.
+    book was last written is the trustworthy "today" of a stored snapshot. It is
+    looked up once so date filters built on it reach the Parquet reader.
     """
-    return payments.agg(F.max("payment_date")).scalar()
+    return F.lit(payments.agg(F.max("payment_date").alias("d")).first()["d"]).cast("date")
 
 
 def batch_date(requests: DataFrame) -> Column:
-    """Scalar: the processing date of a batch of submitted forms, the day of the latest submission."""
-    return requests.agg(F.to_date(F.max("submitted_at"))).scalar()
+    """The processing date of a batch of submitted forms, the day of the latest submission."""
+    return F.lit(requests.agg(F.to_date(F.max("submitted_at")).alias("d")).first()["d"]).cast("date")

@@ -109,15 +109,17 @@ WHERE sale_date BETWEEN d.as_of - 30 AND d.as_of
 """
 
 
-def _first_branch_name(branches: DataFrame):
-    """Scalar: the name of the branch with the lowest id (the flagship in the option list)."""
-    return branches.orderBy("branch_id").limit(1).select("branch_name").scalar()
+def _first_branch_name(branches: DataFrame) -> str | None:
+    """The name of the branch with the lowest id (the flagship in the option list)."""
+    row = branches.orderBy("branch_id").select("branch_name").first()
+    return None if row is None else row["branch_name"]
 
 
 def filter_branch(spark: SparkSession, root: str) -> DataFrame:
     """Sales of the branch chosen by the first name in the branch option list."""
     t = ledger(spark, root)
-    return filters.filter_branch(t.sales, t.branches, _first_branch_name(t.branches))
+    name = _first_branch_name(t.branches)
+    return t.sales.limit(0) if name is None else filters.filter_branch(t.sales, t.branches, name)
 
 
 FILTER_BRANCH_SQL = f"""
@@ -127,23 +129,24 @@ SELECT {_s_sql('s')} FROM customer_sales s, c WHERE s.branch_id = c.id
 """
 
 
-def _most_sold_product(sales: DataFrame):
-    """Scalar: the non-NULL product with the most sales (ties by name)."""
-    return (
+def _most_sold_product(sales: DataFrame) -> str | None:
+    """The non-NULL product with the most sales (ties by name)."""
+    row = (
         sales.where(F.col("product_name").isNotNull())
         .groupBy("product_name")
         .count()
         .orderBy(F.desc("count"), "product_name")
-        .limit(1)
         .select("product_name")
-        .scalar()
+        .first()
     )
+    return None if row is None else row["product_name"]
 
 
 def filter_product(spark: SparkSession, root: str) -> DataFrame:
     """Sales of the best-selling product, matched exactly."""
     t = ledger(spark, root)
-    return filters.filter_product(t.sales, _most_sold_product(t.sales))
+    product = _most_sold_product(t.sales)
+    return t.sales.limit(0) if product is None else filters.filter_product(t.sales, product)
 
 
 MOST_SOLD_PRODUCT_SQL = """
@@ -264,7 +267,8 @@ WHERE coalesce(lower(rtrim(u.role)) = 'super admin', false) OR s.branch_id = u.b
 def sales_for_branch_name(spark: SparkSession, root: str) -> DataFrame:
     """Sales of every branch sharing the first option-list name, ignoring case and trailing spaces."""
     t = ledger(spark, root)
-    return joins.sales_for_branch_name(t.sales, t.branches, _first_branch_name(t.branches))
+    name = _first_branch_name(t.branches)
+    return t.sales.limit(0) if name is None else joins.sales_for_branch_name(t.sales, t.branches, name)
 
 
 SALES_FOR_BRANCH_NAME_SQL = f"""

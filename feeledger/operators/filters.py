@@ -97,20 +97,29 @@ def branch_lookup(branches: DataFrame, name: str | None = None, branch_id: int |
     return b
 
 
-def first_branch_id(branches: DataFrame, name: str | Column) -> Column:
-    """Scalar: the lowest branch_id whose name equals ``name`` exactly, NULL when none."""
-    return branches.where(F.col("branch_name") == _text_col(name)).agg(F.min("branch_id")).scalar()
+def first_branch_id(branches: DataFrame, name: str | Column, resolve: bool = True) -> Column:
+    """The lowest branch_id whose name equals ``name`` exactly, NULL when none.
+
+    Resolved to a literal by reading the (small) branch table first, so a filter
+    on it is pushed into the sales scan; otherwise a scalar subquery.
+    """
+    chosen = branches.where(F.col("branch_name") == _text_col(name)).agg(F.min("branch_id").alias("_id"))
+    if resolve:
+        return F.lit(chosen.first()["_id"]).cast("int")
+    return chosen.scalar()
 
 
-def filter_branch(sales: DataFrame, branches: DataFrame, branch_name: str | Column | None = None) -> DataFrame:
+def filter_branch(
+    sales: DataFrame, branches: DataFrame, branch_name: str | Column | None = None, resolve: bool = True
+) -> DataFrame:
     """Sales of the branch chosen by exact name (the lowest id of that name); None keeps all.
 
-    The chosen id is a one-row scalar subquery, evaluated once and compared per row,
-    so no join is planned over the sales.
+    The chosen id is looked up once and compared per row, so no join is planned
+    over the sales.
     """
     if branch_name is None:
         return sales
-    return sales.where(F.col("branch_id") == first_branch_id(branches, branch_name))
+    return sales.where(F.col("branch_id") == first_branch_id(branches, branch_name, resolve))
 
 
 def open_bills(sales: DataFrame, branches: DataFrame, branch_id: int | None = None) -> DataFrame:

@@ -62,20 +62,36 @@ def first_super_admin(users: DataFrame) -> DataFrame:
     return users.where(is_super_admin("role")).orderBy("user_id").limit(1).select("user_id", "role", "branch_id")
 
 
-def scope_filter(scope: DataFrame):
+def scope_values(scope: DataFrame) -> tuple[bool, int | None] | None:
+    """(is Super Admin, own branch_id) of a one-row scope, or None when nobody matched."""
+    row = scope.select(is_super_admin("role").alias("_super"), "branch_id").first()
+    return None if row is None else (bool(row["_super"]), row["branch_id"])
+
+
+def scope_filter(scope: DataFrame, resolve: bool = True) -> Column:
     """Row predicate for a one-row scope: every branch for a Super Admin, else the user's own.
 
-    The role and branch are scalar subqueries over the one-row scope, so the
-    predicate is evaluated once and applied as a plain filter on the sales scan.
+    With ``resolve`` the one-row scope is read first and the predicate is a
+    literal comparison, which Catalyst pushes into the Parquet reader (row groups
+    of other branches are skipped when files are clustered by branch). Without
+    it the role and branch are scalar subqueries, keeping the plan fully lazy.
     """
+    if resolve:
+        values = scope_values(scope)
+        if values is None:
+            return F.lit(False)
+        is_super, own_branch = values
+        if is_super:
+            return F.lit(True)
+        return F.lit(False) if own_branch is None else F.col("branch_id") == F.lit(own_branch)
     is_super = F.coalesce(scope.select(is_super_admin("role")).scalar(), F.lit(False))
     own_branch = scope.select("branch_id").scalar()
     return is_super | F.coalesce(F.col("branch_id") == own_branch, F.lit(False))
 
 
-def sales_for_scope(sales: DataFrame, branches: DataFrame, scope: DataFrame) -> DataFrame:
+def sales_for_scope(sales: DataFrame, branches: DataFrame, scope: DataFrame, resolve: bool = True) -> DataFrame:
     """Sales (with branch name) a resolved user may see; nothing for an empty scope."""
-    return _with_branch_name(sales.where(scope_filter(scope)), branches)
+    return _with_branch_name(sales.where(scope_filter(scope, resolve)), branches)
 
 
 def sales_for_user(sales: DataFrame, branches: DataFrame, users: DataFrame, username: str) -> DataFrame:

@@ -2,9 +2,9 @@
 
 user scope -> sales the user may see -> date range -> branch (Super Admin only)
 -> product, feeding the KPI row, the branch and product breakdowns and the
-detail listing. The scope is a one-row DataFrame referenced through scalar
-subqueries, so scoping is a filter on the sales scan; the date and product
-filters compare stored columns with literals and reach the Parquet scan.
+detail listing. The scope is a one-row DataFrame looked up once, so scoping is
+a literal filter on the sales scan; the date, branch and product filters
+compare stored columns with literals and reach the Parquet scan.
 A caller showing several panels may ``persist()`` the view.
 """
 
@@ -15,9 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.functions.text import is_super_admin
 from feeledger.operators.filters import DateLike, filter_date_range, filter_product, first_branch_id
-from feeledger.operators.joins import resolve_user, sales_for_scope
+from feeledger.operators.joins import resolve_user, sales_for_scope, scope_values
 
 
 @dataclass(frozen=True)
@@ -31,18 +30,22 @@ class DashboardFilters:
     product_name: str | None = None
 
 
-def _is_super(scope: DataFrame):
-    return F.coalesce(scope.select(is_super_admin("role")).scalar(), F.lit(False))
+def _is_super(scope: DataFrame) -> bool:
+    values = scope_values(scope)
+    return values is not None and values[0]
 
 
 def dashboard_view(
     sales: DataFrame, branches: DataFrame, scope: DataFrame, filters: DashboardFilters = DashboardFilters()
 ) -> DataFrame:
-    """In-scope sales with branch name, narrowed by date, branch (Super Admin only) and product."""
+    """In-scope sales with branch name, narrowed by date, branch (Super Admin only) and product.
+
+    The one-row scope and the chosen branch are looked up first, so the scope,
+    date and branch filters reach the Parquet reader as literal predicates.
+    """
     view = filter_date_range(sales_for_scope(sales, branches, scope), filters.start, filters.end, filters.as_of)
-    if filters.branch_name is not None:
-        chosen = first_branch_id(branches, filters.branch_name)
-        view = view.where(~_is_super(scope) | F.coalesce(F.col("branch_id") == chosen, F.lit(False)))
+    if filters.branch_name is not None and _is_super(scope):
+        view = view.where(F.coalesce(F.col("branch_id") == first_branch_id(branches, filters.branch_name), F.lit(False)))
     return filter_product(view, filters.product_name)
 
 
@@ -72,7 +75,7 @@ def dashboard_kpis(view: DataFrame) -> DataFrame:
 def dashboard_branch_sales(view: DataFrame, scope: DataFrame) -> DataFrame:
     """Gross per exact branch name, ascending by name; only for a Super Admin."""
     return (
-        view.where(_is_super(scope))
+        view.where(F.lit(_is_super(scope)))
         .groupBy("branch_name")
         .agg(F.sum("gross_sales").alias("gross_sales"))
         .orderBy("branch_name")

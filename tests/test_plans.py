@@ -64,3 +64,20 @@ def test_payment_admission_uses_one_arrow_pass(spark, data_dir):
     text = plan(lj.validate_new_payments(spark, f"{data_dir}/sf0.001"))
     assert "MapInPandas" in text or "PythonMapInArrow" in text
     assert "CartesianProduct" not in text and "BroadcastNestedLoopJoin" not in text
+
+
+def test_admin_dashboard_pushes_branch_and_dates_into_the_scan(spark, data_dir):
+    import datetime as dt
+
+    from feeledger.plans import dashboard as dash
+    from feeledger.sources.tables import read_ledger
+
+    t = read_ledger(spark, f"{data_dir}/sf0.001")
+    admin = t.users.where("role = 'Admin' AND branch_id IS NOT NULL").orderBy("user_id").first()
+    view = dash.user_dashboard_view(
+        t.sales, t.branches, t.users, admin["username"], dash.DashboardFilters(as_of=dt.date(2026, 9, 30))
+    )
+    text = plan(dash.dashboard_kpis(view))
+    pushed = next(line for line in text.splitlines() if "PushedFilters" in line and "sale_date" in line)
+    assert f"EqualTo(branch_id,{admin['branch_id']})" in pushed
+    assert "GreaterThanOrEqual(sale_date,2026-08-31)" in pushed and "LessThanOrEqual(sale_date,2026-09-30)" in pushed
