@@ -27,5 +27,9 @@ def snapshot_date(payments: DataFrame) -> Column:
 
 
 def batch_date(requests: DataFrame) -> Column:
-    """The processing date of a batch of submitted forms, the day of the latest submission."""
-    return F.lit(requests.agg(F.to_date(F.max("submitted_at")).alias("d")).first()["d"]).cast("date")
+    """The processing date of a batch of submitted forms: the UTC day of the latest submission.
+
+    Computed from epoch seconds, so it does not depend on the session time zone.
+    """
+    day = F.date_from_unix_date(F.floor(F.unix_seconds(F.max("submitted_at")) / 86400).cast("int"))
+    return F.lit(requests.agg(day.alias("d")).first()["d"]).cast("date")

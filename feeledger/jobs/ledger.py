@@ -240,7 +240,7 @@ def add_sales(spark: SparkSession, root: str) -> DataFrame:
 
 ADD_SALES_SQL = VALIDATED_SALES_SQL + f"""
 , a AS (SELECT * FROM v WHERE reject_reason IS NULL),
-d AS (SELECT CAST(max(submitted_at) AS DATE) AS as_of FROM sale_requests),
+d AS (SELECT CAST(timezone('UTC', max(submitted_at)) AS DATE) AS as_of FROM sale_requests),
 k AS (SELECT coalesce(max(sale_id), 0) AS base FROM customer_sales),
 x AS (SELECT a.*, coalesce(a.received_amount, CAST(0 AS DECIMAL(12,2))) AS received FROM a)
 SELECT request_seq, CAST(k.base + row_number() OVER (ORDER BY request_seq) AS BIGINT) AS sale_id,
@@ -355,7 +355,7 @@ SELECT request_seq, reason FROM walk
 
 ADD_PAYMENTS_SQL = VALIDATED_PAYMENTS_SQL + """
 , a AS (SELECT request_seq FROM walk WHERE reason IS NULL),
-d AS (SELECT CAST(max(submitted_at) AS DATE) AS as_of FROM payment_requests),
+d AS (SELECT CAST(timezone('UTC', max(submitted_at)) AS DATE) AS as_of FROM payment_requests),
 k AS (SELECT coalesce(max(payment_id), 0) AS base FROM payment_splits)
 SELECT r.request_seq, CAST(k.base + row_number() OVER (ORDER BY r.request_seq) AS BIGINT) AS payment_id,
        r.sale_id, d.as_of AS payment_date, r.amount_paid,
