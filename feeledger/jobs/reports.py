@@ -551,3 +551,37 @@ CATALOGUE_SQL = {
 RUN_REPORT_SQL = "\nUNION ALL\n".join(
     f"SELECT '{name}' AS report_name, COUNT(*) AS row_count FROM ({sql})" for name, sql in CATALOGUE_SQL.items()
 )
+
+
+def collections_by_branch(spark: SparkSession, root: str) -> DataFrame:
+    t = ledger(spark, root)
+    return agg.collections_by_branch(t.sales, t.payments, t.branches)
+
+
+COLLECTIONS_BY_BRANCH_SQL = """
+WITH p AS (SELECT sale_id, amount_paid,
+                  CASE lower(rtrim(payment_method)) WHEN 'cash' THEN 'Cash' WHEN 'upi' THEN 'UPI'
+                       WHEN 'card' THEN 'Card' ELSE payment_method END AS payment_method
+           FROM payment_splits)
+SELECT b.branch_name, p.payment_method, COUNT(*) AS payments_count,
+       CAST(SUM(p.amount_paid) AS DECIMAL(22,2)) AS total_collected
+FROM p JOIN customer_sales s ON p.sale_id = s.sale_id JOIN branches b ON s.branch_id = b.branch_id
+GROUP BY b.branch_name, p.payment_method
+"""
+
+
+def overdue_open_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Open sales with nothing paid in the 60 days before the ledger's snapshot date."""
+    t = ledger(spark, root)
+    return agg.overdue_open_sales(t.sales, t.payments, snapshot_date(t.payments))
+
+
+OVERDUE_OPEN_SALES_SQL = """
+WITH d AS (SELECT max(payment_date) AS as_of FROM payment_splits),
+last AS (SELECT sale_id, max(payment_date) AS last_payment_date FROM payment_splits GROUP BY sale_id),
+o AS (SELECT s.sale_id, s.branch_id, s.name, s.pending_amount, l.last_payment_date,
+             CAST(date_diff('day', coalesce(l.last_payment_date, s.sale_date), d.as_of) AS INTEGER) AS days_since
+      FROM customer_sales s LEFT JOIN last l ON s.sale_id = l.sale_id, d
+      WHERE coalesce(lower(rtrim(s.status)) = 'open', false) AND s.pending_amount > 0)
+SELECT * FROM o WHERE days_since > 60
+"""

@@ -177,3 +177,44 @@ def customer_balances(sales: DataFrame) -> DataFrame:
         F.sum("received_amount").alias("total_received"),
         F.sum("pending_amount").alias("total_pending"),
     )
+
+
+def collections_by_branch(sales: DataFrame, payments: DataFrame, branches: DataFrame) -> DataFrame:
+    """Instalments and money collected per branch name and payment method.
+
+    Payments are reduced per (sale, method) before meeting the sales, so the
+    join sees a few rows per sale however many instalments one sale has; the
+    per-branch result is joined to the branch table and regrouped by name.
+    Payments of unknown sales and sales of missing branches are left out.
+    """
+    per_sale = payments.groupBy(
+        "sale_id", canonical("payment_method", PAYMENT_METHODS).alias("payment_method")
+    ).agg(F.count(F.lit(1)).alias("payments_count"), F.sum("amount_paid").alias("total_collected"))
+    per_branch = (
+        per_sale.join(sales.select("sale_id", "branch_id"), "sale_id", "inner")
+        .groupBy("branch_id", "payment_method")
+        .agg(F.sum("payments_count").alias("payments_count"), F.sum("total_collected").alias("total_collected"))
+    )
+    return (
+        per_branch.join(branches.select("branch_id", "branch_name"), "branch_id", "inner")
+        .groupBy("branch_name", "payment_method")
+        .agg(
+            F.sum("payments_count").cast(LongType()).alias("payments_count"),
+            F.sum("total_collected").cast(SUM_MONEY).alias("total_collected"),
+        )
+    )
+
+
+def overdue_open_sales(sales: DataFrame, payments: DataFrame, as_of, days: int = 60) -> DataFrame:
+    """Open sales with money owed whose last payment (or, unpaid, the sale itself) is more
+    than ``days`` days before as_of."""
+    last = payments.groupBy("sale_id").agg(F.max("payment_date").alias("last_payment_date"))
+    since = F.datediff(as_of, F.coalesce(F.col("last_payment_date"), F.col("sale_date")))
+    return (
+        sales.where(F.coalesce(F.lower(F.rtrim("status")) == "open", F.lit(False)) & (F.col("pending_amount") > 0))
+        .select("sale_id", "branch_id", "sale_date", "name", "pending_amount")
+        .join(last, "sale_id", "left")
+        .withColumn("days_since", since)
+        .where(F.col("days_since") > F.lit(days))
+        .select("sale_id", "branch_id", "name", "pending_amount", "last_payment_date", "days_since")
+    )
