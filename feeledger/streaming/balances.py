@@ -25,6 +25,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +34,8 @@ from feeledger.schemas import MONEY, PAYMENT_CHANGES, PENDING
 from feeledger.sources.versions import current_version, table_location, write_tables
 
 BALANCE_COLUMNS = ["sale_id", "received_amount", "pending_amount", "status"]
+# Sales touched by one micro-batch are broadcast up to this many.
+BROADCAST_BATCH_LIMIT = 2_000_000
 
 
 def change_deltas(changes: DataFrame) -> DataFrame:
@@ -105,13 +108,20 @@ def start_balance_stream(
     output = f"{location}/balances"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
+        # The batch holds one row per sale it touched; once counted it is broadcast
+        # so the opening balances are scanned map-side instead of shuffled.
         # A replayed batch writes a second, identical attempt beside the first;
         # nothing is ever overwritten or deleted.
-        opening = batch.sparkSession.read.parquet(opening_path)
-        attempt = uuid.uuid4().hex
-        balances_from_net(batch, opening).write.mode("errorifexists").parquet(
-            f"{output}/batch_id={batch_id}/attempt={attempt}"
-        )
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = F.broadcast(batch) if batch.count() <= BROADCAST_BATCH_LIMIT else batch
+            opening = batch.sparkSession.read.parquet(opening_path)
+            attempt = uuid.uuid4().hex
+            balances_from_net(touched, opening).write.mode("errorifexists").parquet(
+                f"{output}/batch_id={batch_id}/attempt={attempt}"
+            )
+        finally:
+            batch.unpersist()
 
     writer = (
         net.writeStream.outputMode("update")
