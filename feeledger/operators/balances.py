@@ -6,7 +6,7 @@ post-change payments and passes every other sale through unchanged.
 
 Scale notes. Payments are the largest table and one sale may own a large share
 of them. When the set of touched sales is small (counted, at most
-``BROADCAST_KEY_LIMIT`` ids) it is broadcast: payments are filtered map-side and
+``BROADCAST_ROW_LIMIT`` ids) it is broadcast: payments are filtered map-side and
 partially aggregated before any shuffle, and the sales side joins against a
 broadcast result without being shuffled. Otherwise all payments are aggregated
 per sale first (map-side partial aggregation absorbs a hot sale) and the
@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from feeledger.functions.ledger import balance_columns, status_expr
 from feeledger.functions.text import equals_folded, folded
+from feeledger.operators.sizing import BROADCAST_ROW_LIMIT, bounded_broadcast
 from feeledger.schemas import PAYMENT_COLUMNS, SALE_COLUMNS
 
-BROADCAST_KEY_LIMIT = 2_000_000
 CHANGE_TYPES = ("insert", "update", "delete")
 
 
@@ -46,13 +46,13 @@ def sale_totals(payments: DataFrame, keys: DataFrame, bound: int | None = None)
     Returns the totals and whether they are small enough to broadcast. The key
     set's size is proven first, by ``bound`` (an upper bound the caller knows,
     such as the number of change rows) or else by counting the keys: up to
-    BROADCAST_KEY_LIMIT ids it is broadcast and the payments are filtered and
+    BROADCAST_ROW_LIMIT ids it is broadcast and the payments are filtered and
     partially aggregated map-side; beyond that all payments are aggregated per
     sale before the keys join the result, so raw payments of a hot sale are
     never shuffled to one task.
     """
     k = keys.select("sale_id").where(F.col("sale_id").isNotNull()).distinct()
-    small = (bound if bound is not None else k.count()) <= BROADCAST_KEY_LIMIT
+    small = (bound if bound is not None else k.count()) <= BROADCAST_ROW_LIMIT
     if small:
         k = F.broadcast(k)
         totals = payments.join(k, "sale_id", "left_semi").groupBy("sale_id").agg(
@@ -151,6 +151,7 @@ def apply_payment_updates(sales: DataFrame, payments: DataFrame, changes: DataFr
     touched sales both come from that one join.
     """
     rows = changes.where(F.col("change_type") == "update")
+    bound = rows.count()
     updates = distinct_changes(rows)
     new_cols = ["new_sale_id", "new_payment_date", "new_amount", "new_payment_method"]
     winning = (
@@ -158,7 +159,8 @@ def apply_payment_updates(sales: DataFrame, payments: DataFrame, changes: DataFr
         .agg(F.max_by(F.struct(*new_cols), "change_seq").alias("_w"))
         .withColumn("_edited", F.lit(True))
     )
-    joined = payments.select(*PAYMENT_COLUMNS).join(winning, "payment_id", "left")
+    # A bounded batch of edits is broadcast, so the payments are never shuffled.
+    joined = payments.select(*PAYMENT_COLUMNS).join(bounded_broadcast(winning, bound), "payment_id", "left")
     edited = F.col("_edited").isNotNull()
     new_payments = joined.select(
         "payment_id",
@@ -170,21 +172,18 @@ def apply_payment_updates(sales: DataFrame, payments: DataFrame, changes: DataFr
     hits = joined.where(edited)
     keys = hits.select("sale_id").unionByName(hits.select(F.col("_w.new_sale_id").alias("sale_id")))
     # Each edit names at most two sales.
-    return LedgerUpdate(rebalance(sales, new_payments, keys, bound=2 * rows.count()), new_payments)
+    return LedgerUpdate(rebalance(sales, new_payments, keys, bound=2 * bound), new_payments)
 
 
 def apply_payment_deletes(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
     """Remove deleted payments and rebalance the sales that lost them (0.00 when none remain)."""
     rows = changes.where(F.col("change_type") == "delete")
-    deleted = (
-        rows.select("payment_id")
-        .distinct()
-        .withColumn("_deleted", F.lit(True))
-    )
-    joined = payments.select(*PAYMENT_COLUMNS).join(deleted, "payment_id", "left")
+    bound = rows.count()
+    deleted = rows.select("payment_id").distinct().withColumn("_deleted", F.lit(True))
+    joined = payments.select(*PAYMENT_COLUMNS).join(bounded_broadcast(deleted, bound), "payment_id", "left")
     new_payments = joined.where(F.col("_deleted").isNull()).select(*PAYMENT_COLUMNS)
     removed = joined.where(F.col("_deleted").isNotNull()).select("sale_id")
-    return LedgerUpdate(rebalance(sales, new_payments, removed, bound=rows.count()), new_payments)
+    return LedgerUpdate(rebalance(sales, new_payments, removed, bound=bound), new_payments)
 
 
 def apply_payment_changes(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
@@ -194,10 +193,12 @@ def apply_payment_changes(sales: DataFrame, payments: DataFrame, changes: DataFr
     Only the last change of each payment decides its final row: a delete removes it,
     an insert sets it, and an update sets it only if the payment exists just before,
     which depends on the latest earlier insert or delete (or, when none, on whether
-    the payment was stored). This is one aggregation per payment id and one outer
-    join with the payments instead of a sequential replay.
+    the payment was stored). This is one aggregation per payment id instead of a
+    sequential replay; a bounded log is broadcast, so the payments are filtered
+    map-side and never shuffled.
     """
     rows = changes.where(F.col("change_type").isin(*CHANGE_TYPES))
+    bound = rows.count()
     log = distinct_changes(rows)
     new_cols = ["new_sale_id", "new_payment_date", "new_amount", "new_payment_method"]
     per_payment = log.groupBy("payment_id").agg(
@@ -205,33 +206,30 @@ def apply_payment_changes(sales: DataFrame, payments: DataFrame, changes: DataFr
         F.max_by(
             "change_type", F.when(F.col("change_type") != "update", F.col("change_seq"))
         ).alias("_last_set_or_delete"),
-        F.lit(True).alias("_changed"),
     )
-    stored = payments.select(*PAYMENT_COLUMNS).withColumn("_stored", F.lit(True))
-    merged = stored.join(per_payment, "payment_id", "full_outer")
     last_type = F.col("_last.change_type")
     present = (
-        F.when(F.col("_changed").isNull(), F.lit(True))
-        .when(last_type == "delete", F.lit(False))
+        F.when(last_type == "delete", F.lit(False))
         .when(last_type == "insert", F.lit(True))
         .when(F.col("_last_set_or_delete") == "insert", F.lit(True))
         .when(F.col("_last_set_or_delete") == "delete", F.lit(False))
         .otherwise(F.col("_stored").isNotNull())
     )
-    changed = F.col("_changed").isNotNull()
-    new_payments = merged.where(present).select(
-        "payment_id",
-        F.when(changed, F.col("_last.new_sale_id")).otherwise(F.col("sale_id")).alias("sale_id"),
-        F.when(changed, F.col("_last.new_payment_date")).otherwise(F.col("payment_date")).alias("payment_date"),
-        F.when(changed, F.col("_last.new_amount")).otherwise(F.col("amount_paid")).alias("amount_paid"),
-        F.when(changed, F.col("_last.new_payment_method")).otherwise(F.col("payment_method")).alias(
-            "payment_method"
-        ),
+    changed_ids = bounded_broadcast(per_payment.select("payment_id"), bound)
+    stored = payments.select(*PAYMENT_COLUMNS)
+    # Unchanged payments pass through a map-side anti join; only the changed
+    # ones (at most one per change row) meet their decision.
+    unchanged = stored.join(changed_ids, "payment_id", "left_anti")
+    stored_ids = stored.join(changed_ids, "payment_id", "left_semi").select(
+        "payment_id", F.lit(True).alias("_stored")
     )
+    decided = per_payment.join(bounded_broadcast(stored_ids, bound), "payment_id", "left")
+    final_rows = new_payment_rows(decided.where(present).select("payment_id", "_last.*"))
+    new_payments = unchanged.unionByName(final_rows)
     keys = log.select(F.col("old_sale_id").alias("sale_id")).unionByName(
         log.select(F.col("new_sale_id").alias("sale_id"))
     )
-    return LedgerUpdate(rebalance(sales, new_payments, keys, bound=2 * rows.count()), new_payments)
+    return LedgerUpdate(rebalance(sales, new_payments, keys, bound=2 * bound), new_payments)
 
 
 def open_status(status_col: str = "status"):

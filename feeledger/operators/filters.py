@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.functions.text import equals_folded, money_text
+from feeledger.operators.sizing import bounded_broadcast
 from feeledger.schemas import PENDING, SALE_COLUMNS
 
 DateLike = dt.date | str | Column | None
@@ -140,8 +141,12 @@ def open_bills(sales: DataFrame, branches: DataFrame, branch_id: int | None = No
 
 
 def payable_amount(sales: DataFrame, payment_requests: DataFrame) -> DataFrame:
-    """The most that can still be paid on each open sale named by a payment request."""
-    candidates = payment_requests.select("sale_id").distinct()
+    """The most that can still be paid on each open sale named by a payment request.
+
+    The requested ids (at most one per request, counted) are broadcast to the
+    sales scan when few enough, so the sales are filtered without a shuffle.
+    """
+    candidates = bounded_broadcast(payment_requests.select("sale_id").distinct(), payment_requests.count())
     return (
         sales.where(equals_folded("status", "Open"))
         .join(candidates, "sale_id", "left_semi")

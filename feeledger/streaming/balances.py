@@ -30,12 +30,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.functions.ledger import status_expr
+from feeledger.operators.sizing import bounded_broadcast
 from feeledger.schemas import MONEY, PAYMENT_CHANGES, PENDING
 from feeledger.sources.versions import current_version, table_location, write_tables
 
 BALANCE_COLUMNS = ["sale_id", "received_amount", "pending_amount", "status"]
-# Sales touched by one micro-batch are broadcast up to this many.
-BROADCAST_BATCH_LIMIT = 2_000_000
 
 
 def change_deltas(changes: DataFrame) -> DataFrame:
@@ -114,7 +113,7 @@ def start_balance_stream(
         # nothing is ever overwritten or deleted.
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = F.broadcast(batch) if batch.count() <= BROADCAST_BATCH_LIMIT else batch
+            touched = bounded_broadcast(batch, batch.count())
             opening = batch.sparkSession.read.parquet(opening_path)
             attempt = uuid.uuid4().hex
             balances_from_net(touched, opening).write.mode("errorifexists").parquet(
