@@ -81,3 +81,39 @@ def test_admin_dashboard_pushes_branch_and_dates_into_the_scan(spark, data_dir):
     pushed = next(line for line in text.splitlines() if "PushedFilters" in line and "sale_date" in line)
     assert f"EqualTo(branch_id,{admin['branch_id']})" in pushed
     assert "GreaterThanOrEqual(sale_date,2026-08-31)" in pushed and "LessThanOrEqual(sale_date,2026-09-30)" in pushed
+
+
+def _shuffled_scans(text: str, table: str) -> list[str]:
+    """Operators above each scan of ``table`` that hash-shuffle its rows."""
+    tree, _, details = text.partition("\n\n\n")
+    scans = {
+        block.split(")")[0].strip("( ")
+        for block in details.split("\n(")
+        if block.lstrip("(").split(")")[0].strip().isdigit() and "Scan parquet" in block and f"/{table}." in block
+    }
+    lines = tree.splitlines()
+    found = []
+    for i, line in enumerate(lines):
+        if "Scan parquet" not in line or line.rstrip().split("(")[-1].rstrip(")") not in scans:
+            continue
+        depth = len(line) - len(line.lstrip(" :+-"))
+        for above in reversed(lines[:i]):
+            above_depth = len(above) - len(above.lstrip(" :+-"))
+            if above_depth < depth:
+                depth = above_depth
+                if "Exchange" in above and "BroadcastExchange" not in above:
+                    found.append(above.strip())
+    return found
+
+
+@pytest.mark.parametrize("op", ["apply_payment_updates", "apply_payment_deletes", "apply_payment_changes"])
+def test_bounded_change_batches_do_not_shuffle_the_payments(spark, data_dir, op):
+    from feeledger.operators import balances
+    from feeledger.sources.tables import read_ledger, read_table
+
+    root = f"{data_dir}/sf0.001"
+    t = read_ledger(spark, root)
+    update = getattr(balances, op)(t.sales, t.payments, read_table(spark, root, "payment_changes"))
+    text = plan(update.payments)
+    assert "Scan parquet" in text
+    assert _shuffled_scans(text, "payment_splits") == []
