@@ -585,3 +585,25 @@ o AS (SELECT s.sale_id, s.branch_id, s.name, s.pending_amount, l.last_payment_da
       WHERE coalesce(lower(rtrim(s.status)) = 'open', false) AND s.pending_amount > 0)
 SELECT * FROM o WHERE days_since > 60
 """
+
+
+def monthly_billing_vs_collection(spark: SparkSession, root: str) -> DataFrame:
+    t = ledger(spark, root)
+    return agg.monthly_billing_vs_collection(t.sales, t.payments, t.branches)
+
+
+MONTHLY_BILLING_VS_COLLECTION_SQL = """
+WITH b AS (SELECT branch_id, CAST(year(sale_date) AS INTEGER) AS year, CAST(month(sale_date) AS INTEGER) AS month,
+                  SUM(gross_sales) AS billed
+           FROM customer_sales GROUP BY 1, 2, 3),
+c AS (SELECT s.branch_id, CAST(year(p.payment_date) AS INTEGER) AS year,
+             CAST(month(p.payment_date) AS INTEGER) AS month, SUM(p.amount_paid) AS collected
+      FROM payment_splits p JOIN customer_sales s ON p.sale_id = s.sale_id GROUP BY 1, 2, 3),
+j AS (SELECT coalesce(b.branch_id, c.branch_id) AS branch_id, coalesce(b.year, c.year) AS year,
+             coalesce(b.month, c.month) AS month, b.billed, c.collected
+      FROM b FULL OUTER JOIN c ON b.branch_id = c.branch_id AND b.year = c.year AND b.month = c.month)
+SELECT br.branch_name, j.year, j.month, CAST(SUM(j.billed) AS DECIMAL(22,2)) AS total_billed,
+       CAST(SUM(j.collected) AS DECIMAL(22,2)) AS total_collected
+FROM j JOIN branches br ON j.branch_id = br.branch_id
+GROUP BY br.branch_name, j.year, j.month ORDER BY br.branch_name, j.year, j.month
+"""

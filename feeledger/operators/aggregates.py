@@ -218,3 +218,37 @@ def overdue_open_sales(sales: DataFrame, payments: DataFrame, as_of, days: int =
         .where(F.col("days_since") > F.lit(days))
         .select("sale_id", "branch_id", "name", "pending_amount", "last_payment_date", "days_since")
     )
+
+
+def monthly_billing_vs_collection(sales: DataFrame, payments: DataFrame, branches: DataFrame) -> DataFrame:
+    """Per branch name and calendar month: gross billed (by sale date) beside money collected
+    (by payment date, through the payment's sale), ascending by branch, year and month.
+
+    Both sides are reduced to one row per (branch_id, month) before they meet, and
+    payments are reduced per (sale, month) first, so a hot sale never reaches a
+    join unreduced. Months with only billing or only collection appear with the
+    other side NULL.
+    """
+    billed = sales.groupBy(
+        "branch_id", F.year("sale_date").alias("year"), F.month("sale_date").alias("month")
+    ).agg(F.sum("gross_sales").alias("billed"))
+    per_sale = payments.groupBy(
+        "sale_id", F.year("payment_date").alias("year"), F.month("payment_date").alias("month")
+    ).agg(F.sum("amount_paid").alias("collected"))
+    collected = (
+        per_sale.join(sales.select("sale_id", "branch_id"), "sale_id", "inner")
+        .groupBy("branch_id", "year", "month")
+        .agg(F.sum("collected").alias("collected"))
+    )
+    names = branches.select("branch_id", "branch_name")
+    keys = ["branch_id", "year", "month"]
+    return (
+        billed.join(collected, keys, "full_outer")
+        .join(names, "branch_id", "inner")
+        .groupBy("branch_name", "year", "month")
+        .agg(
+            F.sum("billed").cast(SUM_MONEY).alias("total_billed"),
+            F.sum("collected").cast(SUM_MONEY).alias("total_collected"),
+        )
+        .orderBy("branch_name", "year", "month")
+    )
