@@ -51,3 +51,28 @@ def test_create_tables_declares_four_typed_empty_tables(spark):
     cols = [(r["table_name"], r["column_name"], r["data_type"]) for r in table_columns(spark).collect()]
     assert ("customer_sales", "pending_amount", "decimal(13,2)") in cols
     assert ("users", "password", "string") not in [(a, b, c) for a, b, c in cols]
+
+
+def test_published_sales_are_clustered_by_branch_within_each_file(spark, data_dir):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    t = read_ledger(spark, f"{data_dir}/sf0.01")
+    root = tempfile.mkdtemp(prefix="tables-")
+    write_tables(spark, {"customer_sales": t.sales.repartition(4)}, root)
+    back = read_current(spark, root, "customer_sales").select(
+        "branch_id", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("pos")
+    )
+    previous = F.lag("branch_id").over(Window.partitionBy("file").orderBy("pos"))
+    out_of_order = back.withColumn("prev", previous).where(F.col("prev") > F.col("branch_id"))
+    assert out_of_order.count() == 0
+
+
+def test_registered_views_answer_sql(spark, data_dir):
+    from feeledger.sources.tables import register_views
+
+    register_views(spark, f"{data_dir}/sf0.001", ["customer_sales", "users"])
+    total = spark.sql("SELECT SUM(gross_sales) FROM customer_sales").first()[0]
+    t = read_ledger(spark, f"{data_dir}/sf0.001")
+    assert total == t.sales.agg({"gross_sales": "sum"}).first()[0]
+    assert "password" not in spark.table("users").columns
