@@ -85,3 +85,18 @@ def test_stream_balances_equal_the_batch_merge(spark, data_dir):
     got = streamed.collect()
     expected = merged.select("sale_id", "received_amount", "pending_amount", "status").collect()
     assert same_rows(got, expected), diff(got, expected)
+
+
+def test_a_replayed_batch_attempt_changes_nothing(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    t = read_ledger(spark, root)
+    feed = tempfile.mkdtemp(prefix="feed-")
+    location = tempfile.mkdtemp(prefix="stream-")
+    _write_chunk(read_table(spark, root, "payment_changes"), feed, "all")
+    q = start_balance_stream(spark, t.sales, t.payments, f"{feed}/*", location)
+    q.awaitTermination()
+    before = sorted(current_balances(spark, location).collect())
+    # What a batch re-run after a crash leaves behind: a second attempt of batch 0.
+    first = spark.read.parquet(f"{location}/balances/batch_id=0")
+    first.drop("attempt").write.parquet(f"{location}/balances/batch_id=0/attempt=replayed")
+    assert sorted(current_balances(spark, location).collect()) == before
