@@ -363,3 +363,21 @@ SELECT r.request_seq, CAST(k.base + row_number() OVER (ORDER BY r.request_seq) A
          AS payment_method
 FROM payment_requests r JOIN a ON r.request_seq = a.request_seq, d, k
 """
+
+
+def payment_intake_by_submitter(spark: SparkSession, root: str) -> DataFrame:
+    """Payment forms per submitting user and outcome ('accepted' or the reject reason)."""
+    t = ledger(spark, root)
+    requests = table(spark, root, "payment_requests")
+    judged = intake.validate_new_payments(requests, t.sales, t.payments, t.users)
+    return intake.intake_by_submitter(requests, judged)
+
+
+PAYMENT_INTAKE_BY_SUBMITTER_SQL = VALIDATED_PAYMENTS_SQL + """
+, outcome AS (SELECT request_seq, reason FROM fixed WHERE reason IS NOT NULL
+              UNION ALL SELECT request_seq, reason FROM walk)
+SELECT r.submitted_by, coalesce(o.reason, 'accepted') AS outcome, COUNT(*) AS forms,
+       CAST(SUM(r.amount_paid) AS DECIMAL(22,2)) AS total_amount
+FROM payment_requests r JOIN outcome o ON r.request_seq = o.request_seq
+GROUP BY r.submitted_by, coalesce(o.reason, 'accepted')
+"""
