@@ -381,3 +381,17 @@ SELECT r.submitted_by, coalesce(o.reason, 'accepted') AS outcome, COUNT(*) AS fo
 FROM payment_requests r JOIN outcome o ON r.request_seq = o.request_seq
 GROUP BY r.submitted_by, coalesce(o.reason, 'accepted')
 """
+
+
+def sale_intake_by_submitter(spark: SparkSession, root: str) -> DataFrame:
+    """Sale forms per submitting user and outcome ('accepted' or the reject reason)."""
+    t = ledger(spark, root)
+    requests = table(spark, root, "sale_requests")
+    return intake.sale_intake_by_submitter(requests, intake.validate_new_sales(requests, t.users, t.branches))
+
+
+SALE_INTAKE_BY_SUBMITTER_SQL = VALIDATED_SALES_SQL + """
+SELECT submitted_by, coalesce(reject_reason, 'accepted') AS outcome, COUNT(*) AS forms,
+       CAST(SUM(gross_sales) AS DECIMAL(22,2)) AS total_gross
+FROM v GROUP BY submitted_by, coalesce(reject_reason, 'accepted')
+"""
