@@ -7,11 +7,14 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeledger.llm.html_text import main_texts
 from feeledger.llm.language import fitted_language, predict_language
 from feeledger.llm.line_dedup import without_shared_lines
 from feeledger.llm.near_duplicates import near_duplicate_classes
 from feeledger.llm.nearest import nearest_vectors
 from feeledger.llm.packing import pack_documents
+from feeledger.llm.pieces import encode_pieces
+from feeledger.llm.quality import KEEP, fitted_quality, score_quality
 from feeledger.llm.samples import held_out
 from feeledger.llm.storage import table, tokenizer_file
 from feeledger.llm.toxicity import THRESHOLD, fitted_toxicity, score_toxicity
@@ -59,3 +62,21 @@ def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and of texts half replaced by the next document, with their likeness."""
     return edited_fingerprints(table(spark, folder, "documents"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its length in characters."""
+    return main_texts(table(spark, folder, "pages")).withColumn("n_chars", F.char_length("text").cast("long"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document from its content and its metadata, and whether it is good enough to keep."""
+    docs = table(spark, folder, "documents")
+    scored = score_quality(docs, fitted_quality(docs, table(spark, folder, "labels")))
+    return scored.withColumns({"held_out": held_out(F.col("doc_id")), "kept": F.col("score") >= KEEP})
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and whether they decode to its text again."""
+    model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
+    return encode_pieces(table(spark, folder, "documents"), model, check=True)

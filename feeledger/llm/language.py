@@ -123,4 +123,4 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 def fitted_language(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
     """A model fitted on a sample of at most about ``rows`` documents with a known language that are not held out."""
-    return fit_language(labelled_sample(docs, docs.select("doc_id", "lang"), "lang", rows).toArrow())
+    return fit_language(labelled_sample(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), "lang", rows).toArrow())

@@ -16,8 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.llm.storage import stored
-from feeledger.operators.sizing import BROADCAST_ROW_LIMIT
+from feeledger.llm.storage import broadcast_if_small, stored
 
 #: Runs of one level that are merged into a run of the next.
 FAN_IN = 4
@@ -97,8 +96,7 @@ def without_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     store = LineStore(min_documents)
     for k in range(BATCHES):
         store.add(hashed.where(F.col("batch") == k))
-    frequent = store.finish()
-    frequent = F.broadcast(frequent) if frequent.count() <= BROADCAST_ROW_LIMIT else frequent
+    frequent = broadcast_if_small(store.finish())
 
     marked = hashed.select("doc_id", F.explode(F.array_distinct("hashes")).alias("line")).join(frequent, "line")
     marked = marked.groupBy(F.col("doc_id").alias("marked_id")).agg(F.collect_set("line").alias("shared_lines"))

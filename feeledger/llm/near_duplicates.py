@@ -25,9 +25,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.llm.components import connected_components
-from feeledger.llm.storage import stored
+from feeledger.llm.storage import broadcast_if_small, stored
 from feeledger.llm.text_arrays import mix, text_blocks, word_hashes, word_run_hashes
-from feeledger.operators.sizing import BROADCAST_ROW_LIMIT
 
 BANDS, BAND_ROWS = 24, 4
 SAMPLES = 192
@@ -118,8 +117,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> D
     """Those pairs (a, b) whose full shingle sets are similar enough, stored."""
     pairs = stored(pairs.distinct(), "candidate_pairs")
     ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "candidate_ids")
-    involved = F.broadcast(ids) if ids.count() <= BROADCAST_ROW_LIMIT else ids
-    sets = texts.join(involved, "doc_id", "left_semi").mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>")
+    sets = texts.join(broadcast_if_small(ids), "doc_id", "left_semi").mapInArrow(_shingle_sets(size), "doc_id long, shingles array<long>")
     sets = stored(sets, "candidate_sets")
     one, two = (sets.select(F.col("doc_id").alias(k), F.col("shingles").alias(f"set_{k}")) for k in "ab")
     common = F.size(F.array_intersect("set_a", "set_b")).cast("long")

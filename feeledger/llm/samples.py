@@ -24,8 +24,8 @@ def by_hash(df: DataFrame, rows: int, seed: int = 7) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:
-    """(doc_id, text, label) of at most about ``rows`` labelled documents that are not held out."""
+    """The columns of ``docs`` and ``label`` for at most about ``rows`` labelled documents that are not held out."""
     usable = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = by_hash(usable.groupBy("doc_id").agg(F.max(label).alias("label")), rows)
-    short = docs.select("doc_id", F.col("text").cast("string").alias("text")).where(F.char_length("text") <= SAMPLE_CHARS)
+    short = docs.where(F.char_length("text") <= SAMPLE_CHARS)
     return short.join(F.broadcast(chosen), "doc_id").limit(2 * rows)

@@ -5,7 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from feeledger.operators.sizing import BROADCAST_ROW_LIMIT
 from feeledger.session import new_location
 
 
@@ -17,6 +19,11 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def broadcast_if_small(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast if a count shows that it is small enough; Spark shuffles it otherwise."""
+    return F.broadcast(df) if df.count() <= BROADCAST_ROW_LIMIT else df
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``folder``."""
     return spark.read.parquet(f"{folder}/{name}.parquet")

@@ -138,4 +138,4 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THR
 
 def fitted_toxicity(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS) -> ToxicityModel:
     """A model fitted on a sample of at most about ``rows`` labelled documents that are not held out."""
-    return fit_toxicity(labelled_sample(docs, labels, "toxic", rows).toArrow())
+    return fit_toxicity(labelled_sample(docs.select("doc_id", "text"), labels, "toxic", rows).toArrow())
