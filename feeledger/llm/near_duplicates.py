@@ -7,11 +7,11 @@ Jaccard similarity of at least the threshold; classes are the connected componen
    and an odd sketch: a bitmap in which every sample toggles one bit, so that the
    number of bits by which two sketches differ estimates the similarity closely.
 2. Documents with equal sets are represented by their smallest id.
-3. In each band bucket every document is paired with the bucket's smallest id, so
-   a bucket of n documents gives n - 1 pairs. Pairs whose sketches are close enough
+3. In each band bucket every document is paired with the bucket's most central one,
+   so a bucket of n documents gives n - 1 pairs. Pairs whose sketches are close enough
    are confirmed on the full sets, and the links give first components.
-4. Documents that share a bucket but not yet a component are then paired as well,
-   so no link between components is missed. In groups of copies hardly any remain.
+4. Documents that share a bucket but not yet a component are then compared as well,
+   by finer sketches, so no link between components is missed.
 """
 
 from __future__ import annotations
@@ -26,12 +26,12 @@ from pyspark.sql import functions as F
 
 from feeledger.llm.components import connected_components
 from feeledger.llm.storage import broadcast_if_small, stored
-from feeledger.llm.text_arrays import mix, text_blocks, word_hashes, word_run_hashes
+from feeledger.llm.text_arrays import BLOCK_BYTES, mix, text_blocks, word_hashes, word_run_hashes
 
 BANDS, BAND_ROWS = 24, 4
-SAMPLES = 192
-SKETCH_BITS = 512
-FACTORS = mix(np.arange(1001, 1001 + SAMPLES, dtype=np.uint64)) | np.uint64(1)
+#: MinHash samples and bits of every document's sketch, and of the finer one that only documents left over get.
+COARSE, FINE = (192, 512), (2048, 8192)
+FACTORS = mix(np.arange(1001, 1001 + FINE[0], dtype=np.uint64)) | np.uint64(1)
 
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_hash long, set_hash_2 long, bands array<long>, sketch array<long>"
 
@@ -44,6 +44,23 @@ def _lists(rows: np.ndarray) -> pa.Array:
     )
 
 
+def _samples(runs: np.ndarray, starts: np.ndarray, number: int) -> np.ndarray:
+    """MinHash samples, one row for each hash function and one column for each text."""
+    samples, scaled = np.empty((number, len(starts)), np.uint64), np.empty_like(runs)
+    for k, factor in enumerate(FACTORS[:number]):
+        np.multiply(runs, factor, out=scaled)
+        np.minimum.reduceat(scaled, starts, out=samples[k])
+    return mix(samples + np.arange(number, dtype=np.uint64)[:, None] * FACTORS[1])
+
+
+def _odd_sketches(samples: np.ndarray, bits: int) -> np.ndarray:
+    """For each text the parity of how many of its samples fall on each bit, as 64-bit words."""
+    texts = samples.shape[1]
+    slots = (samples % np.uint64(bits)).astype(np.int64) + np.arange(texts) * bits
+    odd = np.bincount(slots.reshape(-1), minlength=texts * bits).astype(np.uint8) & 1
+    return np.packbits(odd.reshape(texts, bits), axis=1).view(np.uint64)
+
+
 def _signatures(size: int):
     """Arrow batches of (doc_id, text) to signatures."""
 
@@ -55,7 +72,7 @@ def _signatures(size: int):
                 runs, counts = word_run_hashes(words, counts, size)
                 n = len(counts)
                 distinct, sums, folds = np.zeros(n, np.int64), np.zeros(n, np.uint64), np.zeros(n, np.uint64)
-                bands, sketch = np.zeros((n, BANDS), np.uint64), np.zeros((n, SKETCH_BITS // 64), np.uint64)
+                bands, sketch = np.zeros((n, BANDS), np.uint64), np.zeros((n, COARSE[1] // 64), np.uint64)
                 full = np.flatnonzero(counts)
                 if len(full):
                     starts = (np.cumsum(counts) - counts)[full]
@@ -64,17 +81,10 @@ def _signatures(size: int):
                         own = own[np.concatenate([[True], own[1:] != own[:-1]])]
                         distinct[i], sums[i] = len(own), own.sum()
                         folds[i] = np.bitwise_xor.reduce(own * FACTORS[0])
-                    samples = np.empty((SAMPLES, len(full)), np.uint64)
-                    scaled = np.empty_like(runs)
-                    for k, factor in enumerate(FACTORS):
-                        np.multiply(runs, factor, out=scaled)
-                        np.minimum.reduceat(scaled, starts, out=samples[k])
-                    samples = mix(samples + np.arange(SAMPLES, dtype=np.uint64)[:, None] * FACTORS[1])
+                    samples = _samples(runs, starts, COARSE[0])
                     keys = samples[: BANDS * BAND_ROWS].reshape(BANDS, BAND_ROWS, -1)
                     bands[full] = mix((keys * FACTORS[:BAND_ROWS][None, :, None]).sum(axis=1)).T
-                    slots = (samples % np.uint64(SKETCH_BITS)).astype(np.int64) + np.arange(len(full)) * SKETCH_BITS
-                    odd = np.bincount(slots.reshape(-1), minlength=len(full) * SKETCH_BITS).astype(np.uint8) & 1
-                    sketch[full] = np.packbits(odd.reshape(len(full), SKETCH_BITS), axis=1).view(np.uint64)
+                    sketch[full] = _odd_sketches(samples, COARSE[1])
                 yield pa.RecordBatch.from_arrays(
                     [ids.slice(first, n), pa.array(distinct), pa.array(sums.view(np.int64)), pa.array(folds.view(np.int64)), _lists(bands), _lists(sketch)],
                     ["doc_id", "n_shingles", "set_hash", "set_hash_2", "bands", "sketch"],
@@ -102,15 +112,36 @@ def _shingle_sets(size: int):
     return run
 
 
-def sketch_distance_limit(similarity: float, deviations: float = 4.5) -> int:
-    """The most differing sketch bits that a pair of the given similarity shows, but for a few cases in a million."""
-    lowest = max(0.0, similarity - deviations * math.sqrt(similarity * (1 - similarity) / SAMPLES))
-    differing = 2 * SAMPLES * (1 - lowest)
-    return math.ceil(SKETCH_BITS * (1 - (1 - 2 / SKETCH_BITS) ** differing) / 2)
+def _fine_sketches(size: int):
+    """Arrow batches of (doc_id, text) to finer odd sketches; every text has words."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, data, offsets in text_blocks(batch.column("text"), BLOCK_BYTES // 4):
+                words, _, counts = word_hashes(data, offsets)
+                runs, counts = word_run_hashes(words, counts, size)
+                full = np.flatnonzero(counts)
+                if len(full):
+                    sketches = _odd_sketches(_samples(runs, (np.cumsum(counts) - counts)[full], FINE[0]), FINE[1])
+                    yield pa.RecordBatch.from_arrays([batch.column("doc_id").slice(first, len(counts)).take(pa.array(full)), _lists(sketches)], ["doc_id", "fine"])
+
+    return run
+
+
+def sketch_distance_limit(similarity: float, sketch: tuple[int, int], deviations: float = 4.5) -> int:
+    """The most differing bits that sketches of a pair with the given similarity show, but for a few cases in a million."""
+    samples, bits = sketch
+    lowest = max(0.0, similarity - deviations * math.sqrt(similarity * (1 - similarity) / samples))
+    return math.ceil(bits * (1 - (1 - 2 / bits) ** (2 * samples * (1 - lowest))) / 2)
 
 
 def _sketch_distance(a: str, b: str) -> Column:
-    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(SKETCH_BITS // 64)), F.lit(0))
+    return sum((F.bit_count(F.col(a)[k].bitwiseXOR(F.col(b)[k])) for k in range(COARSE[1] // 64)), F.lit(0))
+
+
+def _fine_distance(a: str, b: str) -> Column:
+    differing = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    return F.aggregate(differing, F.lit(0), lambda total, x: total + x)
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -144,11 +175,16 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     unique = stored(unique.select("doc_id", "bands", "sketch"), "representatives")
 
     placed = unique.select("doc_id", F.explode("bands").alias("bucket"))
-    lowest = placed.groupBy("bucket").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("last")).where("a < last")
-    buckets = stored(placed.join(lowest, "bucket"), "buckets")
+    shared = placed.join(placed.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1"), "bucket")
+    shared = stored(shared, "shared_buckets")
+    # the text that copies were made from meets the most others, so most copies link with it at once
+    centrality = F.sum("members") * 4096 + F.pmod(F.xxhash64("doc_id"), F.lit(4096))
+    central = shared.groupBy("doc_id").agg(centrality.alias("centrality"))
+    centres = shared.join(central, "doc_id").groupBy("bucket").agg(F.max_by("doc_id", "centrality").alias("centre"))
+    buckets = stored(shared.select("doc_id", "bucket").join(centres, "bucket"), "buckets")
     sketches = [unique.select(F.col("doc_id").alias(k), F.col("sketch").alias(f"sketch_{k}")) for k in "ab"]
-    near = _sketch_distance("sketch_a", "sketch_b") <= sketch_distance_limit(percent / 100)
-    stars = buckets.where("doc_id > a").select("a", F.col("doc_id").alias("b")).distinct()
+    near = _sketch_distance("sketch_a", "sketch_b") <= sketch_distance_limit(percent / 100, COARSE)
+    stars = buckets.where("doc_id <> centre").select(F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b")).distinct()
     stars = stars.join(sketches[0], "a").join(sketches[1], "b").where(near).select("a", "b")
     links = _confirmed(stars, texts, shingle_words, percent)
     found = connected_components(links)
@@ -157,10 +193,16 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     labelled = buckets.select("bucket", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = labelled.join(mixed.select("bucket"), "bucket", "left_semi").join(unique.select("doc_id", "sketch"), "doc_id")
-    rest = stored(rest, "unjoined")
-    one, two = (rest.select("bucket", F.col("doc_id").alias(k), F.col("component").alias(f"component_{k}"), F.col("sketch").alias(f"sketch_{k}")) for k in "ab")
-    across = one.join(two, "bucket").where((F.col("component_a") < F.col("component_b")) & near)
+    rest = stored(labelled.join(mixed.select("bucket"), "bucket", "left_semi"), "unjoined")
+    left = stored(rest.select("doc_id").distinct(), "unjoined_ids")
+    fine = texts.join(broadcast_if_small(left), "doc_id", "left_semi").mapInArrow(_fine_sketches(shingle_words), "doc_id long, fine array<long>")
+    rest = stored(rest.join(unique, "doc_id").join(fine.dropDuplicates(["doc_id", "fine"]), "doc_id"), "unjoined_sketches")
+    one, two = (rest.select("bucket", *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "component", "bands", "sketch", "fine"))) for k in "ab")
+    # each pair once, in the first bucket that it shares, and only if the finer sketches are close as well
+    once = F.array_min(F.array_intersect("bands_a", "bands_b")) == one["bucket"]
+    closer = _fine_distance("fine_a", "fine_b") <= sketch_distance_limit(percent / 100, FINE)
+    across = one.join(two, (one["bucket"] == two["bucket"]) & (F.col("component_a") < F.col("component_b")) & near & once & closer)
+    across = across.withColumnsRenamed({"doc_id_a": "a", "doc_id_b": "b"})
     across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     more = _confirmed(across, texts, shingle_words, percent)
     found = connected_components(links.unionByName(more))
