@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Rows that a classifier is fitted on at most.
-SAMPLE_ROWS = 12_000
+SAMPLE_ROWS = 8_000
 #: Longer texts are left out of samples (never out of scoring).
 SAMPLE_CHARS = 20_000
 _PARTS = 1_000_000
