@@ -41,18 +41,9 @@ def _complement(length: int, gap: int, free: np.ndarray) -> tuple[tuple[int, ...
     return (), 0
 
 
-def plan_sequences(counts: dict[int, int], capacity: int) -> list[Pattern]:
-    """Patterns that use every piece once and fill few sequences of ``capacity``.
-
-    From the longest length down, combinations of up to four pieces that fill a
-    sequence exactly are taken as often as their lengths are available. What is
-    left is placed best-fit, longest first, into the fullest sequence with room.
-    """
-    free = np.zeros(capacity + 1, np.int64)
-    for length, count in counts.items():
-        free[length] = count
-    plan: list[Pattern] = [((capacity,), int(free[capacity]))] if free[capacity] else []
-    free[capacity] = 0
+def _exact_fills(free: np.ndarray, capacity: int) -> list[Pattern]:
+    """Combinations of up to four pieces that fill a sequence, longest first; what they use is taken from ``free``."""
+    plan: list[Pattern] = []
     for length in range(capacity - 1, 0, -1):
         while free[length]:
             lengths, times = _complement(length, capacity - length, free)
@@ -61,7 +52,11 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Pattern]:
             plan.append((lengths, times))
             for x in lengths:
                 free[x] -= times
+    return plan
 
+
+def _best_fit(free: np.ndarray, capacity: int) -> list[Pattern]:
+    """All pieces of ``free``, longest first, each in the fullest sequence that has room."""
     open_by_gap: dict[int, list[Pattern]] = {}
     for length in range(capacity, 0, -1):
         left = int(free[length])
@@ -82,7 +77,22 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[Pattern]:
             if times > used:
                 open_by_gap.setdefault(gap, []).append((lengths, times - used))
             left -= used
-    return plan + [pattern for group in open_by_gap.values() for pattern in group]
+    return [pattern for group in open_by_gap.values() for pattern in group]
+
+
+def plan_sequences(counts: dict[int, int], capacity: int) -> list[Pattern]:
+    """Patterns that use every piece once and fill few sequences of ``capacity``.
+
+    Combinations that fill a sequence exactly come first, as often as their lengths
+    are available, and the rest is placed best-fit. With few different lengths the
+    combinations can use up what others need; best-fit alone is kept if it needs fewer.
+    """
+    free = np.zeros(capacity + 1, np.int64)
+    for length, count in counts.items():
+        free[length] = count
+    alone = _best_fit(free, capacity)
+    filled = _exact_fills(free, capacity)
+    return min(filled + _best_fit(free, capacity), alone, key=lambda plan: sum(times for _, times in plan))
 
 
 def slots(plan: list[Pattern]) -> np.ndarray:
