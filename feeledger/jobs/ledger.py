@@ -16,19 +16,22 @@ from feeledger.jobs.common import batch_date, ledger, table
 from feeledger.operators import balances, intake
 from feeledger.operators.ids import assign_ids as assign_ids_op
 from feeledger.operators.quality import check_no_overpayment
-from feeledger.session import new_location, shared_root
-from feeledger.sources.versions import read_current, write_tables
+from feeledger.session import ledger_location, shared_root
+from feeledger.sources.versions import read_current, table_location, write_tables
 
 # Sale columns a rebalance never changes.
 _KEPT_SALE_COLS_SQL = "sale_id, branch_id, sale_date, name, mobile_number, product_name, gross_sales"
 
 
-def _publish(spark: SparkSession, tables: dict[str, DataFrame], kind: str) -> str:
-    """Write the tables as one committed version under a fresh location; flag overpaid sales."""
-    root = new_location(spark, kind)
-    write_tables(spark, tables, root)
-    if "customer_sales" in tables:
-        check_no_overpayment(read_current(spark, root, "customer_sales")).write.parquet(f"{root}/_flags")
+def _publish(spark: SparkSession, tables: dict[str, DataFrame], source: str) -> str:
+    """Commit the tables as a new version of the ledger kept for ``source``; overpaid sales are flagged first."""
+    root = ledger_location(spark, source, "ledgers")
+
+    def flag(version: str) -> None:
+        written = spark.read.parquet(table_location(root, "customer_sales", version))
+        check_no_overpayment(written).write.parquet(table_location(root, "overpaid_sales", version))
+
+    write_tables(spark, tables, root, before_commit=flag if "customer_sales" in tables else None)
     return root
 
 
@@ -56,7 +59,7 @@ FROM r
 def reconcile_balances(spark: SparkSession, root: str) -> DataFrame:
     """Recompute every sale from its payments and publish the result as a new customer_sales."""
     t = ledger(spark, root)
-    out = _publish(spark, {"customer_sales": balances.reconcile_balances(t.sales, t.payments)}, "reconcile")
+    out = _publish(spark, {"customer_sales": balances.reconcile_balances(t.sales, t.payments)}, root)
     return read_current(spark, out, "customer_sales")
 
 
@@ -85,17 +88,17 @@ WHERE received_amount IS NULL OR received_amount <> computed_received
 # --- change batches ------------------------------------------------------------
 
 
-def _apply(spark: SparkSession, root: str, op, kind: str) -> balances.LedgerUpdate:
+def _apply(spark: SparkSession, root: str, op) -> balances.LedgerUpdate:
     t = ledger(spark, root)
     update = op(t.sales, t.payments, table(spark, root, "payment_changes"))
-    out = _publish(spark, {"customer_sales": update.sales, "payment_splits": update.payments}, kind)
+    out = _publish(spark, {"customer_sales": update.sales, "payment_splits": update.payments}, root)
     return balances.LedgerUpdate(
         read_current(spark, out, "customer_sales"), read_current(spark, out, "payment_splits")
     )
 
 
 def apply_payment_inserts(spark: SparkSession, root: str) -> DataFrame:
-    return _apply(spark, root, balances.apply_payment_inserts, "payment-inserts").sales
+    return _apply(spark, root, balances.apply_payment_inserts).sales
 
 
 APPLY_PAYMENT_INSERTS_SQL = _rebalance_sql("""
@@ -106,7 +109,7 @@ touched AS (SELECT new_sale_id AS sale_id FROM ins)
 
 
 def apply_payment_updates(spark: SparkSession, root: str) -> DataFrame:
-    return _apply(spark, root, balances.apply_payment_updates, "payment-updates").sales
+    return _apply(spark, root, balances.apply_payment_updates).sales
 
 
 APPLY_PAYMENT_UPDATES_SQL = _rebalance_sql("""
@@ -121,7 +124,7 @@ touched AS (SELECT before_sale AS sale_id FROM hit UNION ALL SELECT new_sale_id
 
 
 def apply_payment_deletes(spark: SparkSession, root: str) -> DataFrame:
-    return _apply(spark, root, balances.apply_payment_deletes, "payment-deletes").sales
+    return _apply(spark, root, balances.apply_payment_deletes).sales
 
 
 APPLY_PAYMENT_DELETES_SQL = _rebalance_sql("""
@@ -133,7 +136,7 @@ touched AS (SELECT sale_id FROM payment_splits WHERE payment_id IN (SELECT payme
 
 def apply_payment_changes(spark: SparkSession, root: str) -> DataFrame:
     """The payment table after the whole change log, published together with the rebalanced sales."""
-    return _apply(spark, root, balances.apply_payment_changes, "payment-changes").payments
+    return _apply(spark, root, balances.apply_payment_changes).payments
 
 
 APPLY_PAYMENT_CHANGES_SQL = """
@@ -289,7 +292,7 @@ def write_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the given customer_sales and payment_splits as a new version; row counts read back."""
     t = ledger(spark, root)
     return write_tables(
-        spark, {"customer_sales": t.sales, "payment_splits": t.payments}, new_location(spark, "tables")
+        spark, {"customer_sales": t.sales, "payment_splits": t.payments}, ledger_location(spark, root, "ledgers")
     )
 
 

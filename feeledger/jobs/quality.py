@@ -147,18 +147,21 @@ def check_payment_changes(spark: SparkSession, root: str) -> DataFrame:
 CHECK_PAYMENT_CHANGES_SQL = """
 WITH r AS (SELECT DISTINCT * FROM payment_changes),
 c AS (SELECT change_seq FROM r GROUP BY change_seq HAVING COUNT(*) > 1),
-s AS (SELECT r.*,
-             lag(r.change_type) OVER w AS prev_type, lag(r.new_sale_id) OVER w AS prev_sale,
-             lag(r.new_amount) OVER w AS prev_amount, lag(r.change_seq) OVER w AS prev_seq
-      FROM r WHERE change_type IN ('insert', 'update', 'delete') AND change_seq NOT IN (SELECT change_seq FROM c)
-      WINDOW w AS (PARTITION BY payment_id ORDER BY change_seq)),
-b AS (SELECT s.change_seq,
-             (s.prev_seq IS NULL AND p.payment_id IS NULL) AS unknown,
-             CASE WHEN s.prev_seq IS NULL THEN p.sale_id WHEN s.prev_type <> 'delete' THEN s.prev_sale END
-               AS before_sale,
-             CASE WHEN s.prev_seq IS NULL THEN p.amount_paid WHEN s.prev_type <> 'delete' THEN s.prev_amount END
-               AS before_amount
-      FROM s LEFT JOIN payment_splits p ON s.payment_id = p.payment_id),
+v AS (SELECT r.*, p.payment_id IS NOT NULL AS stored, p.sale_id AS stored_sale, p.amount_paid AS stored_amount
+      FROM r LEFT JOIN payment_splits p ON r.payment_id = p.payment_id
+      WHERE change_type IN ('insert', 'update', 'delete') AND change_seq NOT IN (SELECT change_seq FROM c)),
+k AS (SELECT a.change_seq, a.payment_id, a.stored, a.stored_sale, a.stored_amount,
+             coalesce(arg_max(e.change_type = 'insert', e.change_seq) FILTER (e.change_type <> 'update'), a.stored) AS there,
+             a.stored OR coalesce(bool_or(e.change_type = 'insert'), false) AS known
+      FROM v a LEFT JOIN v e ON e.payment_id = a.payment_id AND e.change_seq < a.change_seq
+      GROUP BY ALL),
+f AS (SELECT v.payment_id, v.change_seq, v.new_sale_id, v.new_amount FROM v JOIN k ON v.change_seq = k.change_seq
+      WHERE v.change_type = 'insert' OR (v.change_type = 'update' AND k.there)),
+b AS (SELECT k.change_seq, NOT k.known AS unknown,
+             CASE WHEN k.there THEN CASE WHEN f.change_seq IS NULL THEN k.stored_sale ELSE f.new_sale_id END END AS before_sale,
+             CASE WHEN k.there THEN CASE WHEN f.change_seq IS NULL THEN k.stored_amount ELSE f.new_amount END END AS before_amount
+      FROM k LEFT JOIN f ON f.payment_id = k.payment_id AND f.change_seq < k.change_seq
+      QUALIFY row_number() OVER (PARTITION BY k.change_seq ORDER BY f.change_seq DESC NULLS LAST) = 1),
 j AS (SELECT r.*, b.unknown, b.before_sale, b.before_amount,
              r.change_seq IN (SELECT change_seq FROM c) AS conflict
       FROM r LEFT JOIN b ON r.change_seq = b.change_seq),

@@ -515,7 +515,8 @@ SELECT name, mobile_number, COUNT(sale_id) AS sales_count,
        CAST(SUM(gross_sales) AS DECIMAL(22,2)) AS total_gross,
        CAST(SUM(received_amount) AS DECIMAL(22,2)) AS total_received,
        CAST(SUM(pending_amount) AS DECIMAL(23,2)) AS total_pending
-FROM customer_sales GROUP BY name, mobile_number
+FROM customer_sales WHERE trim(name) <> '' AND trim(mobile_number) <> ''
+GROUP BY name, mobile_number HAVING COUNT(sale_id) > 1
 """
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feeledger.jobs.common import ledger
-from feeledger.session import new_location
+from feeledger.session import ledger_location
 from feeledger.sources.tables import table_path
 from feeledger.streaming.balances import stream_sale_balances as run_stream
 
@@ -17,13 +17,14 @@ def exact_glob(path: str) -> str:
 
 
 def stream_sale_balances(spark: SparkSession, root: str) -> DataFrame:
+    """Process what the feed has brought since the last run on this folder, and return all balances."""
     t = ledger(spark, root)
     return run_stream(
         spark,
         t.sales,
         t.payments,
         exact_glob(table_path(root, "payment_changes")),
-        new_location(spark, "balance-stream"),
+        ledger_location(spark, root, "balance-stream"),
     )
 
 

@@ -166,17 +166,18 @@ def monthly_collections(payments: DataFrame) -> DataFrame:
 
 
 def customer_balances(sales: DataFrame) -> DataFrame:
-    """Per customer (name and mobile number as stored): sales count and gross, received, pending totals.
+    """Per repeat customer (name and mobile number as stored): sales count and gross, received, pending totals.
 
-    Repeat customers share name and mobile; rows without either still form their
-    own group, and map-side partial aggregation keeps such a large group cheap.
+    Repeat customers have more than one sale. Sales without a name or a mobile
+    number (null or blank) belong to no known customer and are left out.
     """
-    return sales.groupBy("name", "mobile_number").agg(
+    known = (F.trim("name") != "") & (F.trim("mobile_number") != "")
+    return sales.where(known).groupBy("name", "mobile_number").agg(
         F.count("sale_id").alias("sales_count"),
         F.sum("gross_sales").alias("total_gross"),
         F.sum("received_amount").alias("total_received"),
         F.sum("pending_amount").alias("total_pending"),
-    )
+    ).where("sales_count > 1")
 
 
 def collections_by_branch(sales: DataFrame, payments: DataFrame, branches: DataFrame) -> DataFrame:

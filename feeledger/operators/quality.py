@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feeledger.operators.sizing import bounded_broadcast
+
 from feeledger.functions.text import PAYMENT_METHODS, ROLES, STATUSES, folded, in_folded
 from feeledger.schemas import LEDGER_KEYS
 
@@ -162,10 +164,10 @@ def check_payment_changes(payments: DataFrame, changes: DataFrame) -> DataFrame:
     """Change-feed rows that would corrupt the ledger, with the first problem that applies.
 
     'conflicting_copy', 'bad_type', 'missing_values', 'unknown_payment' and
-    'stale_old_values'. The payment's values just before a change come from the
-    previous change of the same payment in change_seq order (a window per
-    payment, whose groups hold only that payment's few changes) or, when there
-    is none, from the stored payment.
+    'stale_old_values'. A payment exists before a change if its last earlier insert
+    or delete says so, else if it is stored; it is unknown if it never existed. Its
+    values are those of its last earlier change that had an effect, else the stored
+    ones. The window groups hold only one payment's few changes.
     """
     rows = changes.distinct()
     copies = rows.groupBy("change_seq").count().where(F.col("count") > 1).select(
@@ -190,31 +192,28 @@ def check_payment_changes(payments: DataFrame, changes: DataFrame) -> DataFrame:
     )
     valid_type = t.isin("insert", "update", "delete")
 
-    stored = payments.select(
+    # only the payments that the feed names are looked up, so a small feed never shuffles all payments
+    changed = bounded_broadcast(changes.select("payment_id").distinct(), changes.count())
+    stored = payments.join(changed, "payment_id", "left_semi").select(
         "payment_id",
-        F.col("sale_id").alias("_stored_sale"),
-        F.col("amount_paid").alias("_stored_amount"),
-        F.lit(True).alias("_stored"),
+        F.struct(F.col("sale_id").alias("sale"), F.col("amount_paid").alias("amount")).alias("_stored"),
     )
-    by_payment = Window.partitionBy("payment_id").orderBy("change_seq")
+    earlier = Window.partitionBy("payment_id").orderBy("change_seq").rowsBetween(Window.unboundedPreceding, -1)
+    was_stored = F.col("_stored").isNotNull()
+    new_values = F.struct(F.col("new_sale_id").alias("sale"), F.col("new_amount").alias("amount"))
+    there = F.last(F.when(t == "insert", True).when(t == "delete", False), ignorenulls=True).over(earlier)
+    inserted = F.max(t == "insert").over(earlier)
+    effective = (t == "insert") | ((t == "update") & F.col("_exists"))
     state = (
         rows.where(valid_type & F.col("_conflict").isNull())
         .join(stored, "payment_id", "left")
-        .withColumn("_prev", F.lag(F.struct("change_type", "new_sale_id", "new_amount")).over(by_payment))
-        .withColumn(
-            "_before_sale",
-            F.when(F.col("_prev").isNull(), F.col("_stored_sale")).when(
-                F.col("_prev.change_type") != "delete", F.col("_prev.new_sale_id")
-            ),
-        )
-        .withColumn(
-            "_before_amount",
-            F.when(F.col("_prev").isNull(), F.col("_stored_amount")).when(
-                F.col("_prev.change_type") != "delete", F.col("_prev.new_amount")
-            ),
-        )
-        .withColumn("_unknown", F.col("_prev").isNull() & F.col("_stored").isNull())
-        .select("change_seq", "_unknown", "_before_sale", "_before_amount")
+        .withColumns({
+            "_exists": F.coalesce(there, was_stored),
+            "_unknown": ~(was_stored | F.coalesce(inserted, F.lit(False))),
+        })
+        .withColumn("_before", F.coalesce(F.last(F.when(effective, new_values), ignorenulls=True).over(earlier), F.col("_stored")))
+        .withColumn("_before", F.when(F.col("_exists"), F.col("_before")))
+        .select("change_seq", "_unknown", F.col("_before.sale").alias("_before_sale"), F.col("_before.amount").alias("_before_amount"))
     )
     checked = rows.join(state, "change_seq", "left")
     changes_old = t.isin("update", "delete")

@@ -8,6 +8,8 @@ setting gets a fresh scratch folder so tests and single-machine runs work.
 
 from __future__ import annotations
 
+import hashlib
+import re
 import tempfile
 import uuid
 
@@ -57,10 +59,11 @@ def shared_root(spark: SparkSession) -> str:
     required, because a machine-local folder is not visible to every executor.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    # the setting itself, not the subfolder that each application makes in it: what is published must be found again
+    current = sc.getConf().get("spark.checkpoint.dir") or sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    if not sc.master.startswith("local"):
+    if not re.match(r"local(\[.*\])?$", sc.master):
         raise RuntimeError(
             "spark.checkpoint.dir must name a shared folder for jobs that persist data"
         )
@@ -72,3 +75,12 @@ def shared_root(spark: SparkSession) -> str:
 def new_location(spark: SparkSession, kind: str) -> str:
     """A fresh, never-used folder under the shared root for one job's output."""
     return f"{shared_root(spark)}/{kind}/{uuid.uuid4().hex}"
+
+
+def ledger_location(spark: SparkSession, source: str, kind: str) -> str:
+    """The lasting folder under the shared root for ``kind`` of data derived from the tables in ``source``.
+
+    It is the same in every application, so later jobs find what earlier ones
+    published and a stopped stream resumes.
+    """
+    return f"{shared_root(spark)}/{kind}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

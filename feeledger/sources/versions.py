@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +43,14 @@ def write_tables(
     tables: dict[str, DataFrame],
     root: str,
     cluster_keys: dict[str, list[str]] | None = None,
+    before_commit: Callable[[str], None] | None = None,
 ) -> DataFrame:
     """Write every table to a new version folder, then commit the version.
 
     Rows are sorted within each task by the table's cluster keys (no shuffle) so
     each file's row groups cover narrow key ranges. Returns
     ``(table_name, row_count)`` counted by reading each written copy back.
+    ``before_commit`` is called with the version before it becomes current.
     """
     keys = CLUSTER_KEYS if cluster_keys is None else cluster_keys
     version = _version_id()
@@ -60,25 +64,38 @@ def write_tables(
         )
         for table in tables
     ]
+    if before_commit:
+        before_commit(version)
     spark.createDataFrame([(version, sorted(tables))], "version string, tables array<string>").write.mode(
         "errorifexists"
     ).json(f"{root.rstrip('/')}/_commits/{version}")
     return reduce(lambda a, b: a.unionByName(b), counts)
 
 
-def current_version(spark: SparkSession, root: str) -> str | None:
-    """The newest committed version id under ``root``, or None before the first commit."""
+def read_if_written(reader: Callable[[], DataFrame]) -> DataFrame | None:
+    """What ``reader`` reads, or None if its path does not exist; any other error is raised."""
     try:
-        commits = spark.read.schema("version string, tables array<string>").json(f"{root.rstrip('/')}/_commits/*")
-    except Exception:
+        return reader()
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def current_version(spark: SparkSession, root: str, table: str | None = None) -> str | None:
+    """The newest committed version id under ``root`` (that holds ``table``, if given), or None if there is none."""
+    schema = "version string, tables array<string>"
+    commits = read_if_written(lambda: spark.read.schema(schema).json(f"{root.rstrip('/')}/_commits/*"))
+    if commits is None:
         return None
-    row = commits.agg(F.max("version").alias("v")).first()
-    return None if row is None else row["v"]
+    if table is not None:
+        commits = commits.where(F.array_contains("tables", table))
+    return commits.agg(F.max("version").alias("v")).first()["v"]
 
 
 def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The committed current version of one table."""
-    version = current_version(spark, root)
+    """The newest committed copy of one table."""
+    version = current_version(spark, root, table)
     if version is None:
-        raise FileNotFoundError(f"no committed version under {root}")
+        raise FileNotFoundError(f"no committed version of {table} under {root}")
     return spark.read.parquet(table_location(root, table, version))

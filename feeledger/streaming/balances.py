@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from feeledger.functions.ledger import status_expr
 from feeledger.operators.sizing import bounded_broadcast
 from feeledger.schemas import MONEY, PAYMENT_CHANGES, PENDING
-from feeledger.sources.versions import current_version, table_location, write_tables
+from feeledger.sources.versions import current_version, read_if_written, table_location, write_tables
 
 BALANCE_COLUMNS = ["sale_id", "received_amount", "pending_amount", "status"]
 
@@ -133,9 +133,8 @@ def start_balance_stream(
 
 def current_balances(spark: SparkSession, location: str, with_flag: bool = False) -> DataFrame:
     """The latest balance of every sale the stream has touched."""
-    try:
-        out = spark.read.parquet(f"{location}/balances")
-    except Exception:
+    out = read_if_written(lambda: spark.read.parquet(f"{location}/balances"))
+    if out is None:
         schema = "sale_id bigint, received_amount decimal(12,2), pending_amount decimal(13,2), status string"
         return spark.createDataFrame([], schema + (", overpaid boolean" if with_flag else ""))
     # Attempts of one batch carry identical rows, so any row of the latest batch will do.

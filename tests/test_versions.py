@@ -76,3 +76,18 @@ def test_registered_views_answer_sql(spark, data_dir):
     t = read_ledger(spark, f"{data_dir}/sf0.001")
     assert total == t.sales.agg({"gross_sales": "sum"}).first()[0]
     assert "password" not in spark.table("users").columns
+
+
+def test_each_table_is_read_from_the_newest_commit_that_holds_it(spark):
+    root = tempfile.mkdtemp(prefix="tables-")
+    rows = spark.createDataFrame([(1, 1, None, None, "Cash")], PAYMENT_SPLITS)
+    write_tables(spark, {"payment_splits": rows, "other": rows}, root)
+    write_tables(spark, {"other": rows}, root)
+    assert read_current(spark, root, "payment_splits").count() == 1
+    with pytest.raises(FileNotFoundError):
+        read_current(spark, root, "never_written")
+
+
+def test_a_storage_error_is_not_an_empty_ledger(spark):
+    with pytest.raises(Exception, match="(?i)scheme|filesystem"):
+        current_version(spark, "nosuchstore://ledger")
