@@ -154,7 +154,7 @@ k AS (SELECT a.change_seq, a.payment_id, a.stored, a.stored_sale, a.stored_amoun
              coalesce(arg_max(e.change_type = 'insert', e.change_seq) FILTER (e.change_type <> 'update'), a.stored) AS there,
              a.stored OR coalesce(bool_or(e.change_type = 'insert'), false) AS known
       FROM v a LEFT JOIN v e ON e.payment_id = a.payment_id AND e.change_seq < a.change_seq
-      GROUP BY ALL),
+      GROUP BY a.change_seq, a.payment_id, a.stored, a.stored_sale, a.stored_amount),
 f AS (SELECT v.payment_id, v.change_seq, v.new_sale_id, v.new_amount FROM v JOIN k ON v.change_seq = k.change_seq
       WHERE v.change_type = 'insert' OR (v.change_type = 'update' AND k.there)),
 b AS (SELECT k.change_seq, NOT k.known AS unknown,
