@@ -554,6 +554,21 @@ RUN_REPORT_SQL = "\nUNION ALL\n".join(
 )
 
 
+def branch_product_mix(spark: SparkSession, root: str) -> DataFrame:
+    t = ledger(spark, root)
+    return agg.branch_product_mix(t.sales, t.branches)
+
+
+BRANCH_PRODUCT_MIX_SQL = """
+WITH m AS (SELECT b.branch_name, s.product_name, CAST(SUM(s.gross_sales) AS DECIMAL(22,2)) AS gross_sales
+           FROM customer_sales s JOIN branches b ON s.branch_id = b.branch_id GROUP BY b.branch_name, s.product_name),
+t AS (SELECT branch_name, CAST(SUM(gross_sales) AS DOUBLE) AS total FROM m GROUP BY branch_name)
+SELECT m.branch_name, m.product_name, m.gross_sales,
+       CASE WHEN t.total > 0 THEN CAST(m.gross_sales AS DOUBLE) / t.total * 100 ELSE 0 END AS share_percent
+FROM m JOIN t ON m.branch_name = t.branch_name
+"""
+
+
 def collections_by_branch(spark: SparkSession, root: str) -> DataFrame:
     t = ledger(spark, root)
     return agg.collections_by_branch(t.sales, t.payments, t.branches)

@@ -8,7 +8,7 @@ absorbed by map-side partial aggregation.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
@@ -67,6 +67,20 @@ def gross_sales_by_branch(sales: DataFrame, branches: DataFrame) -> DataFrame:
     return _by_branch_name(sales, branches, {"total_gross_sales": ("sum", "gross_sales")})
 
 
+def branch_product_mix(sales: DataFrame, branches: DataFrame) -> DataFrame:
+    """Gross per branch name and product, both exactly as stored, and its percentage of the branch name's total.
+
+    A branch name whose total is not above 0 has shares of 0. Sales are summed per
+    branch id and product first, so only that small result is joined and ranked.
+    """
+    per_product = sales.groupBy("branch_id", "product_name").agg(F.sum("gross_sales").alias("gross_sales"))
+    named = per_product.join(branches.select("branch_id", "branch_name"), "branch_id")
+    mix = named.groupBy("branch_name", "product_name").agg(F.sum("gross_sales").cast(SUM_MONEY).alias("gross_sales"))
+    total = F.sum("gross_sales").over(Window.partitionBy("branch_name")).cast("double")
+    share = F.when(total > 0, F.col("gross_sales").cast("double") / total * 100).otherwise(0.0)
+    return mix.withColumn("share_percent", share)
+
+
 def sales_count_by_branch(sales: DataFrame, branches: DataFrame) -> DataFrame:
     """Number of sales per exact branch name."""
     return _by_branch_name(sales, branches, {"total_sales_count": ("count", "sale_id")})
