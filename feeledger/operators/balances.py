@@ -124,13 +124,15 @@ def distinct_changes(changes: DataFrame) -> DataFrame:
     return changes.dropDuplicates(["change_seq"])
 
 
-def new_payment_rows(changes: DataFrame) -> DataFrame:
+def new_payment_rows(changes: DataFrame, *more: str) -> DataFrame:
+    """The payments as the changes leave them, with ``more`` columns of the changes."""
     return changes.select(
         "payment_id",
         F.col("new_sale_id").alias("sale_id"),
         F.col("new_payment_date").alias("payment_date"),
         F.col("new_amount").alias("amount_paid"),
         F.col("new_payment_method").alias("payment_method"),
+        *more,
     )
 
 
