@@ -27,13 +27,17 @@ HEADER_WORDS = frozenset("header masthead".split())
 #: A start tag that ends an open element of these kinds, up to the nearest element that may hold it.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
-_MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|noscript|template|svg|iframe|object|math|textarea|select|button|title|audio|video|canvas)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*|[^>]*)>"
-    r"|<[!?/][^>]*>",
-    re.S | re.I,
-)
+#: Elements whose content is no markup; without a closing tag they run to the end of the page.
+RAW = frozenset("script style title textarea".split())
+#: Other elements that hold no text of the page; without a closing tag only the start tag is skipped.
+SKIPPED = frozenset("noscript template svg iframe object math select button audio video canvas".split())
+
+_ATTRIBUTES = r"((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)"
+_MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*){_ATTRIBUTES}>|<[!?/][^>]*>", re.S | re.I)
+_RAW_ENDS = {tag: re.compile(rf"</{tag}(?:[\s/][^>]*)?>|\Z", re.I) for tag in RAW}
+_SKIPPED_TAGS = re.compile(rf"<(/?)({'|'.join(sorted(SKIPPED))})(?=[\s/>]){_ATTRIBUTES}>", re.I)
+#: The end of an attribute value without quotes; a slash there belongs to the value.
+_BARE_VALUE = re.compile(r"=\s*[^\s\"']*/\Z")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?:\s|=|$)|display\s*:\s*none", re.I)
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -60,11 +64,28 @@ class Element:
             element = element.parent
 
 
+def _self_closed(attributes: str) -> bool:
+    return attributes.endswith("/") and not _BARE_VALUE.search(attributes)
+
+
+def _skipped_ends(source: str) -> dict[int, int]:
+    """Where each skipped element ends, by where it starts; only those that have a closing tag of their own."""
+    ends, opened = {}, {tag: [] for tag in SKIPPED}
+    for found in _SKIPPED_TAGS.finditer(source):
+        starts = opened[found[2].lower()]
+        if not found[1]:
+            if not _self_closed(found[3]):
+                starts.append(found.start())
+        elif starts:
+            ends[starts.pop()] = found.end()
+    return ends
+
+
 def read_page(source: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     """All block elements and the text blocks, each with the element that holds it, in page order."""
     root = Element("", None)
     elements, blocks, words = [root], [], []
-    here, at = root, 0
+    here, at, skipped_ends = root, 0, None
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split()) if words else ""
@@ -82,17 +103,22 @@ def read_page(source: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             here.parent.chars += here.chars
             here = here.parent
 
-    for found in _MARKUP.finditer(source):
+    while found := _MARKUP.search(source, at):
         if found.start() > at:
             words.append(source[at : found.start()])
         at = found.end()
-        tag = (found[3] or "").lower()
+        tag = (found[2] or "").lower()
         if tag == "br":
             words.append(" ")
         if tag not in BLOCKS:
+            if tag in RAW and not found[1] and not _self_closed(found[3]):
+                at = _RAW_ENDS[tag].search(source, at).end()
+            elif tag in SKIPPED and not found[1]:
+                skipped_ends = _skipped_ends(source) if skipped_ends is None else skipped_ends
+                at = skipped_ends.get(found.start(), at)
             continue
         end_block()
-        if found[2]:
+        if found[1]:
             opened = next((x for x in here.up() if x.tag == tag), None)
             if opened is not None:
                 close(opened)
@@ -109,8 +135,8 @@ def read_page(source: str) -> tuple[list[Element], list[tuple[Element, str]]]:
                     break
         if tag == "hr":
             continue
-        named = {word.lower() for names in _NAMES.findall(found[4]) for word in _WORD.findall(names)} if found[4] else set()
-        aside = tag in ASIDE or (tag not in ("html", "body", "main") and bool(named & ASIDE_WORDS)) or bool(found[4] and _HIDDEN.search(found[4]))
+        named = {word.lower() for names in _NAMES.findall(found[3]) for word in _WORD.findall(names)} if found[3] else set()
+        aside = tag in ASIDE or (tag not in ("html", "body", "main") and bool(named & ASIDE_WORDS)) or bool(found[3] and _HIDDEN.search(found[3]))
         here = Element(tag, here, aside, tag == "header" or (tag not in ("html", "body") and bool(named & HEADER_WORDS)))
         elements.append(here)
         if tag in ("article", "main"):

@@ -7,6 +7,7 @@ import numpy as np
 from feeledger.llm import jobs
 from feeledger.llm.html_text import main_texts
 from feeledger.llm.nearest import nearest_vectors
+from feeledger.llm.page_tree import main_blocks, read_page
 
 
 def _labelled(spark, found, folder):
@@ -52,6 +53,17 @@ def test_page_text_without_furniture(spark):
     assert found == {k: f"T & {k}\nOne bold text {k}\nRepeated passage." for k in range(8)} | {8: "", 9: "", None: "a b"}
 
 
+def _page_text(source: str) -> str:
+    return "\n".join(text for _, text in main_blocks(*read_page(source))[1])
+
+
+def test_skipped_elements_end_where_they_close():
+    # made-up pages
+    for tag in ("<svg width='1'/>", "<svg/>", "<video src=a>", "<button>", "<video-player>", "<svg-icon name='x'>", "<script src='a.js'/>", "<title-bar>"):
+        assert _page_text(f"<p>one</p>{tag}<p>two</p><svg><text>no</text></svg><p>three</p>") == "one\ntwo\nthree", tag
+    assert _page_text("<p>a <svg><svg>no</svg>no</svg><iframe src=/x/>no</iframe>b</p><script>'<p>no") == "a b"
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     random = np.random.default_rng(2)
     vectors = np.round(random.normal(size=(600, 8)), 1)
