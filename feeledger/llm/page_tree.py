@@ -16,7 +16,9 @@ BLOCKS = frozenset(
 PROSE = frozenset("blockquote caption dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre td th".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6 hgroup".split())
 #: Elements that never hold main text.
-ASIDE = frozenset("aside dialog fieldset footer form menu nav option search".split())
+ASIDE = frozenset("aside dialog footer menu nav option search".split())
+#: Elements that hold none either, unless they are wrapped around the page.
+FORMS = frozenset("fieldset form".split())
 #: Words in class, id or role that mark a part as something other than the article.
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright"
@@ -24,6 +26,8 @@ ASIDE_WORDS = frozenset(
     " search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets".split()
 )
 HEADER_WORDS = frozenset("header masthead".split())
+#: After these a word tells what stands beside a part (has-sidebar), not what the part is.
+BESIDE = frozenset("has no with without".split())
 #: A start tag that ends an open element of these kinds, up to the nearest element that may hold it.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 
@@ -45,11 +49,16 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 @dataclass
 class Element:
-    """A block element; ``parts`` holds what its subtree's hash is made of."""
+    """A block element; ``parts`` holds what its subtree's hash is made of.
+
+    ``aside`` follows from the tag and is certain; ``marked`` follows from names and
+    styles, which also stand on wrappers. ``chars`` leaves out what is certainly aside.
+    """
 
     tag: str
     parent: Element | None
     aside: bool = False
+    marked: bool = False
     header: bool = False
     holds_article: bool = False
     chars: int = 0
@@ -100,7 +109,8 @@ def read_page(source: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         while here is not element.parent:
             here.subtree = xxhash.xxh3_64_intdigest("\x00".join([here.tag, *here.parts]).encode("utf-8", "replace")) >> 1
             here.parent.parts.append(f"\x01{here.subtree}")
-            here.parent.chars += here.chars
+            if here.holds_article or not here.aside:
+                here.parent.chars += here.chars
             here = here.parent
 
     while found := _MARKUP.search(source, at):
@@ -135,9 +145,10 @@ def read_page(source: str) -> tuple[list[Element], list[tuple[Element, str]]]:
                     break
         if tag == "hr":
             continue
-        named = {word.lower() for names in _NAMES.findall(found[3]) for word in _WORD.findall(names)} if found[3] else set()
-        aside = tag in ASIDE or (tag not in ("html", "body", "main") and bool(named & ASIDE_WORDS)) or bool(found[3] and _HIDDEN.search(found[3]))
-        here = Element(tag, here, aside, tag == "header" or (tag not in ("html", "body") and bool(named & HEADER_WORDS)))
+        names = [word.lower() for names in _NAMES.findall(found[3]) for word in _WORD.findall(names)] if found[3] else []
+        named = {word for before, word in zip(["", *names], names, strict=False) if before not in BESIDE}
+        marked = tag in FORMS or (tag not in ("html", "body", "main") and bool(named & ASIDE_WORDS)) or bool(found[3] and _HIDDEN.search(found[3]))
+        here = Element(tag, here, tag in ASIDE, marked, tag == "header" or (tag not in ("html", "body") and bool(named & HEADER_WORDS)))
         elements.append(here)
         if tag in ("article", "main"):
             for element in here.parent.up():
@@ -154,15 +165,19 @@ def main_blocks(elements: list[Element], blocks: list[tuple[Element, str]]) -> t
     """The element that holds the article, and those text blocks in it that are not marked as something else.
 
     It is the longest article that is not inside another one (those are comments),
-    else the main element, else the whole page.
+    else the main element, else the whole page. A mark on an element that holds more
+    than half of the text around it does not count: that is a wrapper.
     """
+    def small(element: Element, whole: Element) -> bool:
+        return 2 * element.chars <= whole.chars
+
     def aside(element: Element) -> bool:
-        return element.aside and not element.holds_article
+        return not element.holds_article and (element.aside or (element.marked and small(element, top)))
 
-    articles = [x for x in elements if x.tag == "article" and not any(aside(y) or y.tag == "article" for y in x.parent.up()) and not x.aside]
+    articles = [x for x in elements if x.tag == "article" and not any(y.tag == "article" for y in x.parent.up()) and not (x.marked and small(x, elements[0]))]
     mains = [x for x in elements if x.tag == "main"]
     top = max(articles or mains or elements[:1], key=lambda x: x.chars)
-    marked = top.tag != ""
+    found = top.tag != ""
     kept = []
     for element, text in blocks:
         inside, heading = True, False
@@ -170,7 +185,8 @@ def main_blocks(elements: list[Element], blocks: list[tuple[Element, str]]) -> t
             if x is top:
                 break
             heading |= x.tag in HEADINGS
-            if aside(x) or x.tag == "article" or (x.header and not x.holds_article and not (marked and heading)):
+            header = x.header and not x.holds_article and (x.tag == "header" or small(x, top))
+            if aside(x) or x.tag == "article" or (header and not (found and heading)):
                 inside = False
                 break
         else:

@@ -64,6 +64,16 @@ def test_skipped_elements_end_where_they_close():
     assert _page_text("<p>a <svg><svg>no</svg>no</svg><iframe src=/x/>no</iframe>b</p><script>'<p>no") == "a b"
 
 
+def test_marks_on_wrappers_do_not_remove_the_page():
+    # made-up pages
+    text = "<h1>Title</h1><p>First part of the text.</p><p>Second part of the text.</p>"
+    rest = "<nav>A menu that is much longer than the text of this very short page, with many entries in it</nav><div class='sidebar'>beside</div>"
+    for start, end in (("<form>", "</form>"), ("<div class='has-sidebar'>", "</div>"), ("<div class='promo-page'>", "</div>"), ("<body style='display:none'>", ""), ("<div id='pageHeader'>", "</div>")):
+        for page in (f"{start}{text}{rest}{end}", f"<article>{start}{text}{rest}{end}</article>"):
+            assert _page_text(page) == "Title\nFirst part of the text.\nSecond part of the text.", page
+    assert _page_text(f"<article><div class='content no-sidebar'>short</div>{text}<form>Name</form></article>").split("\n")[0::3] == ["short", "Second part of the text."]
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     random = np.random.default_rng(2)
     vectors = np.round(random.normal(size=(600, 8)), 1)
