@@ -2,7 +2,7 @@
 
 Markup alone settles most of a page (menus, forms, footers, comments). What remains
 is checked against the site: subtrees of elements are hashed, counted per host, and
-deleted where they recur on a large share of the host's pages.
+deleted where they recur on enough of the host's pages.
 """
 
 from __future__ import annotations
@@ -10,27 +10,36 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feeledger.llm.page_tree import main_blocks, read_page, template_candidates
 from feeledger.llm.storage import broadcast_if_small, stored
 
-#: A subtree is site furniture if at least so many of a host's pages have it, and this share of them.
-LEAST_PAGES, LEAST_SHARE = 5, 0.2
+#: A subtree is site furniture if this share of a host's different pages have it, but at least LEAST_PAGES;
+#: ENOUGH_PAGES are enough on a host of any size.
+LEAST_PAGES, LEAST_SHARE, ENOUGH_PAGES = 5, 0.2, 10
 ROWS_AT_ONCE = 256
 
 
 def _subtrees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages to the subtrees that may be site furniture."""
+    """Pages to the subtrees that may be site furniture, after one row without subtree for the page itself.
+
+    ``content`` is a hash of the page's text: copies of a page count once.
+    """
     for batch in batches:
-        pages, hosts, subtrees = [], [], []
+        pages, hosts, contents, subtrees = [], [], [], []
         for page, host, source in zip(*(batch.column(k).to_pylist() for k in ("page_id", "host", "html")), strict=True):
-            for subtree in template_candidates(*main_blocks(*read_page(source or ""))):
+            top, blocks = main_blocks(*read_page(source or ""))
+            content = xxhash.xxh3_64_intdigest("\n".join(text for _, text in blocks).encode("utf-8", "replace")) >> 1
+            for subtree in (None, *template_candidates(top, blocks)):
                 pages.append(page)
                 hosts.append(host)
+                contents.append(content)
                 subtrees.append(subtree)
-        yield pa.RecordBatch.from_arrays([pa.array(pages, pa.int64()), pa.array(hosts, pa.string()), pa.array(subtrees, pa.int64())], ["page_id", "host", "subtree"])
+        arrays = [pa.array(pages, pa.int64()), pa.array(hosts, pa.string()), pa.array(contents, pa.int64()), pa.array(subtrees, pa.int64())]
+        yield pa.RecordBatch.from_arrays(arrays, ["page_id", "host", "content", "subtree"])
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -56,10 +65,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.regexp_extract(F.coalesce(F.col("url").cast("string"), F.lit("")), r"^[a-zA-Z][a-zA-Z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1))
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), host.alias("host"))
-    found = stored(rows.select("page_id", "host", "html").mapInArrow(_subtrees, "page_id long, host string, subtree long"), "subtrees")
-    sizes = rows.groupBy("host").agg(F.count("*").alias("pages"))
-    recurring = found.groupBy("host", "subtree").agg(F.count("*").alias("seen")).where(F.col("seen") >= LEAST_PAGES)
-    recurring = recurring.join(sizes, "host").where(F.col("seen") >= LEAST_SHARE * F.col("pages")).select("host", "subtree")
+    found = stored(rows.select("page_id", "host", "html").mapInArrow(_subtrees, "page_id long, host string, content long, subtree long"), "subtrees")
+    seen = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("seen"))
+    sizes = seen.where("subtree is null").select("host", F.col("seen").alias("pages"))
+    enough = F.greatest(F.lit(LEAST_PAGES), F.least(F.lit(ENOUGH_PAGES), LEAST_SHARE * F.col("pages")))
+    recurring = seen.where((F.col("seen") >= LEAST_PAGES) & F.col("subtree").isNotNull()).join(sizes, "host").where(F.col("seen") >= enough).select("host", "subtree")
     furniture = found.join(recurring, ["host", "subtree"]).groupBy(F.col("page_id").alias("marked_page")).agg(F.collect_set("subtree").alias("furniture"))
     furniture = broadcast_if_small(stored(furniture, "furniture"))
     marked = rows.join(furniture, F.col("page_id").eqNullSafe(F.col("marked_page")), "left")

@@ -74,6 +74,15 @@ def test_marks_on_wrappers_do_not_remove_the_page():
     assert _page_text(f"<article><div class='content no-sidebar'>short</div>{text}<form>Name</form></article>").split("\n")[0::3] == ["short", "Second part of the text."]
 
 
+def test_boxes_on_few_pages_of_a_large_site_go_and_copies_of_a_page_stay(spark):
+    # made-up site: ten boxes without telling names take turns, and one page has many copies
+    rows = [(k, f"https://a.example/{k}", f"<article><p>Text of page {k} and more of it.</p><div><p>Box {k % 10}</p></div></article>") for k in range(150)]
+    copied = "<article><div>First part</div><div>Second part</div><div>Third part</div></article>"
+    rows += [(1000 + k, f"https://a.example/copy/{k}", copied) for k in range(40)]
+    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert found == {k: f"Text of page {k} and more of it." for k in range(150)} | {1000 + k: "First part\nSecond part\nThird part" for k in range(40)}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     random = np.random.default_rng(2)
     vectors = np.round(random.normal(size=(600, 8)), 1)
