@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.llm.samples import SAMPLE_ROWS, labelled_sample
+from feeledger.llm.samples import SAMPLE_ROWS, sample_of_every_label
 from feeledger.llm.text_arrays import LETTERS, gram_slots, segment_sums, text_blocks
 
 GRAM_BYTES = (2, 3)
@@ -122,5 +122,5 @@ def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def fitted_language(docs: DataFrame, rows: int = SAMPLE_ROWS) -> LanguageModel:
-    """A model fitted on a sample of at most about ``rows`` documents with a known language that are not held out."""
-    return fit_language(labelled_sample(docs.select("doc_id", "text"), docs.select("doc_id", "lang"), "lang", rows).toArrow())
+    """A model of every language that a document which is not held out has, fitted on about ``rows`` documents."""
+    return fit_language(sample_of_every_label(docs, "lang", rows).toArrow())

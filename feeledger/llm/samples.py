@@ -5,10 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feeledger.llm.storage import stored
+
 #: Rows that a classifier is fitted on at most.
 SAMPLE_ROWS = 8_000
 #: Longer texts are left out of samples (never out of scoring).
 SAMPLE_CHARS = 20_000
+#: Documents that a sample of every label may have of each one, however many labels there are.
+LABEL_ROWS = 100
 _PARTS = 1_000_000
 
 
@@ -29,3 +33,20 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int =
     chosen = by_hash(usable.groupBy("doc_id").agg(F.max(label).alias("label")), rows)
     short = docs.where(F.char_length("text") <= SAMPLE_CHARS)
     return short.join(F.broadcast(chosen), "doc_id").limit(2 * rows)
+
+
+def sample_of_every_label(docs: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:
+    """doc_id, text and label of documents that are not held out, with every label that such a document with letters has.
+
+    Labels are counted over all documents. Each label gets an equal part of ``rows``, but
+    at least ``LABEL_ROWS``: about so many of its documents, or all if it has fewer. Of
+    long texts the first ``SAMPLE_CHARS`` characters are taken.
+    """
+    usable = docs.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
+    usable = usable.select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), F.col(label).alias("label")).where(F.col("text").rlike(r"\p{L}"))
+    labelled = stored(usable.select("doc_id", "label").distinct(), "labelled")
+    counts = stored(labelled.groupBy("label").agg(F.count("*").alias("documents")), "label_counts")
+    most = max(LABEL_ROWS, rows // max(1, counts.count()))
+    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(7)), 11) / F.lit(float(1 << 53))
+    chosen = labelled.join(F.broadcast(counts), "label").where(place * F.col("documents") < most).select("doc_id", "label")
+    return usable.join(F.broadcast(chosen), ["doc_id", "label"]).dropDuplicates(["doc_id", "label"]).select("doc_id", "text", "label")

@@ -6,6 +6,7 @@ import numpy as np
 
 from feeledger.llm import jobs
 from feeledger.llm.html_text import main_texts
+from feeledger.llm.language import fitted_language, predict_language
 from feeledger.llm.nearest import nearest_vectors
 from feeledger.llm.page_tree import main_blocks, read_page
 
@@ -33,6 +34,17 @@ def test_language_on_held_out_documents(spark, data_dir):
     assert (rows.lang == rows.lang_pred).mean() >= 0.97
 
 
+def test_rare_languages_are_learned_from_large_tables(spark):
+    # made-up languages: two common ones, and one with few and only long documents
+    rows = [(k, f"the thing with that other {k}" if k % 2 else f"der Hund und die Katze {k}", "en" if k % 2 else "de") for k in range(20_000)]
+    rows += [(20_000 + k, "kaksi yötä järvellä hyvää päivää " * 700, "fi") for k in range(6)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = fitted_language(docs, rows=300)
+    assert model.languages == ["de", "en", "fi"]
+    found = predict_language(docs, model).join(docs, "doc_id")
+    assert found.where("lang_pred <> lang").count() == 0
+
+
 def test_scores_of_odd_tables(spark, data_dir):
     folder = f"{data_dir}/odd"
     total = spark.read.parquet(f"{folder}/documents.parquet").count()
