@@ -3,7 +3,8 @@
 A text's words are hashed in runs of ``RUN_WORDS``; of every ``WINDOW`` consecutive
 runs the smallest hash is chosen, the rightmost on a tie, and kept with its position.
 Two texts that share ``RUN_WORDS + WINDOW - 1`` words in a row therefore share a
-fingerprint, and small edits change few of them.
+fingerprint, and small edits change few of them. Where no spaces part the words, each
+character counts as one, so that runs start at every character there as well.
 """
 
 from __future__ import annotations
@@ -20,6 +21,10 @@ RUN_WORDS, WINDOW = 4, 8
 #: A chosen run is one number: 39 bits of its hash, then 24 bits that fall as its position rises.
 POSITION_BITS = 24
 _LAST = (1 << POSITION_BITS) - 1
+#: Scripts written without spaces: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese.
+_UNSPACED = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+#: A whole string of up to 32 other characters, else one character.
+_WORDS = rf"(?<![^\s{_UNSPACED}])[^\s{_UNSPACED}]{{1,32}}+(?![^\s{_UNSPACED}])|\S"
 #: Ids that share a bucket when texts are brought to their neighbours.
 BUCKET_IDS = 1000
 
@@ -32,12 +37,13 @@ def _with_later(array: str, by: int, joined: Callable[[Column, Column], Column])
 def with_fingerprint(df: DataFrame, text: str, name: str) -> DataFrame:
     """Add ``name``, the chosen runs of the ``text`` column in the order of the text.
 
-    Words are parted by white space; a longer string counts as words of 32 characters.
+    Words are parted by white space; in scripts without spaces, and in strings of more
+    than 32 characters, each character is a word.
     A text with fewer words than a run or a window needs has one chosen run; a null or
     blank text has none. Beyond 2**24 words positions start again from 0.
     """
     step = f"{name}_step"
-    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"\S{1,32}"), F.lit(0))
+    words = F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(_WORDS), F.lit(0))
     df = df.withColumn(step, F.transform(words, lambda word: F.xxhash64(word)))
     reach = 1
     while reach < RUN_WORDS:

@@ -7,10 +7,11 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from feeledger.llm.line_dedup import without_shared_lines
 from feeledger.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
-from feeledger.llm.winnowing import edited_fingerprints
+from feeledger.llm.winnowing import RUN_WORDS, WINDOW, chosen_hashes, edited_fingerprints, with_fingerprint
 
 SCHEMA = "doc_id long, text string, component long, bucket string, line string, copied int"
 
@@ -96,6 +97,20 @@ def test_fingerprints_of_texts_and_edited_texts(docs, rows):
             assert prints.setdefault(texts[r.doc_id], r.fingerprint) == r.fingerprint
 
 
+def test_copied_passages_without_spaces_share_a_fingerprint(spark):
+    # made-up strings of characters in any order
+    random.seed(4)
+    rows = []
+    for first, last in ((0x4E00, 0x9FA5), (0x3041, 0x3096), (0x0E01, 0x0E2E), (0x20000, 0x2A000), (0x61, 0x7A)):
+        made = lambda n, first=first, last=last: "".join(chr(random.randint(first, last)) for _ in range(n))
+        for before in range(1, 12):
+            passage = made(RUN_WORDS + WINDOW - 1)
+            rows.append((made(40) + passage + made(40), made(40 + before) + passage + made(50)))
+    df = with_fingerprint(with_fingerprint(spark.createDataFrame(rows, "one string, two string"), "one", "a"), "two", "b")
+    found = df.select(chosen_hashes(F.col("a")).alias("a"), chosen_hashes(F.col("b")).alias("b")).collect()
+    assert len(found) == len(rows) and all(set(r.a) & set(r.b) for r in found)
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert near_duplicate_classes(none).count() == without_shared_lines(none).count() == edited_fingerprints(none).count() == 0
