@@ -1,40 +1,33 @@
 """Ledger maintenance jobs: reconciliation, change batches, intake of new forms, ids and publication.
 
-Jobs that change the ledger publish new table versions under the shared folder
-(see :mod:`feeledger.sources.versions`), write the sales left overpaid beside
-them, and return their result read back from the published copy. Intermediate
-results used by more than one output are cut with a reliable ``checkpoint()``
-in the shared checkpoint folder, so a lost executor recomputes from there.
+Jobs that change the ledger publish new versions of it under the shared folder
+(see :mod:`feeledger.sources.kept_ledger`), with the sales left overpaid, and return
+their result as published. Each job has a ledger of its own for every folder of
+tables. Most begin with the folder's tables each time; :func:`post_form_intake`
+continues where it left off. Intermediate results used by more than one output are
+cut with a reliable ``checkpoint()`` in the shared checkpoint folder, so a lost
+executor recomputes from there.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feeledger.functions.ledger import with_sale_defaults
-from feeledger.jobs.common import batch_date, ledger, table
+from feeledger.jobs.common import batch_date, kept, kept_location, ledger, opening, table
 from feeledger.operators import balances, intake
 from feeledger.operators.ids import assign_ids as assign_ids_op
 from feeledger.operators.quality import check_no_overpayment
-from feeledger.session import ledger_location, shared_root
-from feeledger.sources.versions import read_current, table_location, write_tables
+from feeledger.plans.posting import post_forms, utc_day
+from feeledger.session import shared_root
+from feeledger.sources.kept_ledger import append_rows, change_payments
+from feeledger.sources.versions import Version, read_current, write_tables
 
 # Sale columns a rebalance never changes.
 _KEPT_SALE_COLS_SQL = "sale_id, branch_id, sale_date, name, mobile_number, product_name, gross_sales"
 
 
-def _publish(spark: SparkSession, tables: dict[str, DataFrame], source: str) -> str:
-    """Commit the tables as a new version of the ledger kept for ``source``; overpaid sales are flagged first."""
-    root = ledger_location(spark, source, "ledgers")
-
-    def flag(version: str) -> None:
-        written = spark.read.parquet(table_location(root, "customer_sales", version))
-        check_no_overpayment(written).write.parquet(table_location(root, "overpaid_sales", version))
-
-    write_tables(spark, tables, root, before_commit=flag if "customer_sales" in tables else None)
-    return root
-
-
 def _rebalance_sql(prefix: str) -> str:
     """SQL finishing a rebalance: ``prefix`` defines CTEs ``pay(sale_id, amount_paid)`` after the
     change and ``touched(sale_id)``; touched sales are recomputed, the rest kept."""
@@ -59,7 +52,13 @@ FROM r
 def reconcile_balances(spark: SparkSession, root: str) -> DataFrame:
     """Recompute every sale from its payments and publish the result as a new customer_sales."""
     t = ledger(spark, root)
-    out = _publish(spark, {"customer_sales": balances.reconcile_balances(t.sales, t.payments)}, root)
+    out = kept_location(spark, root, "reconciled")
+    write_tables(
+        spark,
+        {"customer_sales": balances.reconcile_balances(t.sales, t.payments)},
+        out,
+        derive=lambda new: {"overpaid_sales": check_no_overpayment(new["customer_sales"])},
+    )
     return read_current(spark, out, "customer_sales")
 
 
@@ -88,17 +87,16 @@ WHERE received_amount IS NULL OR received_amount <> computed_received
 # --- change batches ------------------------------------------------------------
 
 
-def _apply(spark: SparkSession, root: str, op) -> balances.LedgerUpdate:
-    t = ledger(spark, root)
-    update = op(t.sales, t.payments, table(spark, root, "payment_changes"))
-    out = _publish(spark, {"customer_sales": update.sales, "payment_splits": update.payments}, root)
-    return balances.LedgerUpdate(
-        read_current(spark, out, "customer_sales"), read_current(spark, out, "payment_splits")
-    )
+def _apply(spark: SparkSession, root: str, kind: str | None, merge) -> Version:
+    """The stored ledger after all changes of one kind (every kind when None), published."""
+    shared_root(spark)
+    changes = table(spark, root, "payment_changes")
+    changes = changes if kind is None else changes.where(F.col("change_type") == kind)
+    return change_payments(spark, opening(spark, root, f"payment-{kind or 'change'}s"), changes, merge)
 
 
 def apply_payment_inserts(spark: SparkSession, root: str) -> DataFrame:
-    return _apply(spark, root, balances.apply_payment_inserts).sales
+    return _apply(spark, root, "insert", balances.insert_payments).read(spark, "customer_sales")
 
 
 APPLY_PAYMENT_INSERTS_SQL = _rebalance_sql("""
@@ -109,7 +107,7 @@ touched AS (SELECT new_sale_id AS sale_id FROM ins)
 
 
 def apply_payment_updates(spark: SparkSession, root: str) -> DataFrame:
-    return _apply(spark, root, balances.apply_payment_updates).sales
+    return _apply(spark, root, "update", balances.update_payments).read(spark, "customer_sales")
 
 
 APPLY_PAYMENT_UPDATES_SQL = _rebalance_sql("""
@@ -124,7 +122,7 @@ touched AS (SELECT before_sale AS sale_id FROM hit UNION ALL SELECT new_sale_id
 
 
 def apply_payment_deletes(spark: SparkSession, root: str) -> DataFrame:
-    return _apply(spark, root, balances.apply_payment_deletes).sales
+    return _apply(spark, root, "delete", balances.delete_payments).read(spark, "customer_sales")
 
 
 APPLY_PAYMENT_DELETES_SQL = _rebalance_sql("""
@@ -136,7 +134,7 @@ touched AS (SELECT sale_id FROM payment_splits WHERE payment_id IN (SELECT payme
 
 def apply_payment_changes(spark: SparkSession, root: str) -> DataFrame:
     """The payment table after the whole change log, published together with the rebalanced sales."""
-    return _apply(spark, root, balances.apply_payment_changes).payments
+    return _apply(spark, root, None, balances.merge_payment_log).read(spark, "payment_splits")
 
 
 APPLY_PAYMENT_CHANGES_SQL = """
@@ -226,31 +224,27 @@ VALIDATE_NEW_SALES_SQL = VALIDATED_SALES_SQL + "SELECT request_seq, branch_used,
 
 
 def add_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Append the accepted sale forms, dated by the batch's processing day when undated."""
+    """Append the accepted sale forms; an undated one gets the UTC day on which it was sent."""
+    shared_root(spark)
+    start = opening(spark, root, "added-sales")
     t = ledger(spark, root)
     requests = table(spark, root, "sale_requests")
-    result = intake.add_sales(requests, t.sales, t.users, t.branches, as_of=batch_date(requests))
-    shared_root(spark)
+    result = intake.add_sales(requests, t.sales, t.users, t.branches, as_of=utc_day(F.col("submitted_at")))
     accepted = result.accepted.checkpoint()
-    new_sales = t.sales.unionByName(accepted.select(*t.sales.columns))
-    out = _publish(
-        spark,
-        {"customer_sales": new_sales, "sale_intake_accepted": accepted, "sale_intake_rejected": result.rejected},
-        "add-sales",
-    )
-    return read_current(spark, out, "sale_intake_accepted")
+    out = append_rows(spark, start, sales=accepted, accepted_forms=accepted, rejected_forms=result.rejected)
+    return out.read(spark, "accepted_forms")
 
 
 ADD_SALES_SQL = VALIDATED_SALES_SQL + f"""
 , a AS (SELECT * FROM v WHERE reject_reason IS NULL),
-d AS (SELECT CAST(timezone('UTC', max(submitted_at)) AS DATE) AS as_of FROM sale_requests),
 k AS (SELECT coalesce(max(sale_id), 0) AS base FROM customer_sales),
 x AS (SELECT a.*, coalesce(a.received_amount, CAST(0 AS DECIMAL(12,2))) AS received FROM a)
 SELECT request_seq, CAST(k.base + row_number() OVER (ORDER BY request_seq) AS BIGINT) AS sale_id,
-       branch_used AS branch_id, coalesce(sale_date, d.as_of) AS sale_date, name, mobile_number, product_name,
+       branch_used AS branch_id,
+       coalesce(sale_date, CAST(timezone('UTC', submitted_at) AS DATE)) AS sale_date, name, mobile_number, product_name,
        gross_sales, received AS received_amount, CAST(gross_sales - received AS DECIMAL(13,2)) AS pending_amount,
        CASE WHEN gross_sales - received <= 0 THEN 'Close' ELSE 'Open' END AS status
-FROM x, d, k
+FROM x, k
 """
 
 # --- new payment forms ------------------------------------------------------------
@@ -264,6 +258,7 @@ def validate_new_payments(spark: SparkSession, root: str) -> DataFrame:
 def add_payments(spark: SparkSession, root: str) -> DataFrame:
     """Admit payment forms in order, append them dated by the batch's processing day, rebalance, publish."""
     shared_root(spark)
+    start = opening(spark, root, "added-payments")
     t = ledger(spark, root)
     requests = table(spark, root, "payment_requests")
     judged = intake.validate_new_payments(requests, t.sales, t.payments, t.users).checkpoint()
@@ -271,18 +266,20 @@ def add_payments(spark: SparkSession, root: str) -> DataFrame:
         requests, t.sales, t.payments, t.users, as_of=batch_date(requests), judged=judged
     )
     accepted = result.accepted.checkpoint()
-    update = result.ledger_update(accepted)
-    out = _publish(
-        spark,
-        {
-            "customer_sales": update.sales,
-            "payment_splits": update.payments,
-            "payment_intake_accepted": accepted,
-            "payment_intake_rejected": result.rejected,
-        },
-        "add-payments",
-    )
-    return read_current(spark, out, "payment_intake_accepted")
+    out = append_rows(spark, start, payments=accepted, accepted_forms=accepted, rejected_forms=result.rejected)
+    return out.read(spark, "accepted_forms")
+
+
+def post_form_intake(spark: SparkSession, root: str) -> DataFrame:
+    """All sales after every submitted form has been posted once.
+
+    The ledger is kept: a repeated run finds the forms that earlier runs posted, and posts
+    only new ones. Its table ``posted_forms`` tells what became of each request.
+    """
+    shared_root(spark)
+    t = ledger(spark, root)
+    forms = [table(spark, root, n) for n in ("sale_requests", "payment_requests", "sale_form_keys", "payment_form_keys")]
+    return post_forms(spark, kept(spark, root, "posted-forms"), *forms, t.branches, t.users).read(spark, "customer_sales")
 
 
 # --- publication -------------------------------------------------------------------
@@ -292,7 +289,7 @@ def write_tables_job(spark: SparkSession, root: str) -> DataFrame:
     """Publish the given customer_sales and payment_splits as a new version; row counts read back."""
     t = ledger(spark, root)
     return write_tables(
-        spark, {"customer_sales": t.sales, "payment_splits": t.payments}, ledger_location(spark, root, "ledgers")
+        spark, {"customer_sales": t.sales, "payment_splits": t.payments}, kept_location(spark, root, "written")
     )
 
 
@@ -368,6 +365,26 @@ FROM payment_requests r JOIN a ON r.request_seq = a.request_seq, d, k
 """
 
 
+
+
+def _counted_forms_sql(name: str, requests: str, keys: str) -> str:
+    """A CTE of the requests that count: the first of each form key, and all without a key."""
+    return f"""
+{name} AS (SELECT r.* FROM {requests} r LEFT JOIN {keys} k ON r.request_seq = k.request_seq
+           QUALIFY k.form_key IS NULL OR row_number() OVER (PARTITION BY k.form_key ORDER BY r.request_seq) = 1)"""
+
+
+POST_FORM_INTAKE_SQL = _rebalance_sql(f"""
+WITH {_counted_forms_sql("sale_forms", "sale_requests", "sale_form_keys")},
+{_counted_forms_sql("payment_forms", "payment_requests", "payment_form_keys")},
+new_sales AS ({ADD_SALES_SQL.replace("sale_requests", "sale_forms")}),
+ledger_sales AS (SELECT * FROM customer_sales UNION ALL SELECT * EXCLUDE (request_seq) FROM new_sales),
+new_payments AS ({ADD_PAYMENTS_SQL.replace("payment_requests", "payment_forms").replace("customer_sales", "ledger_sales")}),
+pay AS (SELECT sale_id, amount_paid FROM payment_splits UNION ALL SELECT sale_id, amount_paid FROM new_payments),
+touched AS (SELECT sale_id FROM new_payments)
+""").replace("FROM customer_sales s", "FROM ledger_sales s")
+
+
 def payment_intake_by_submitter(spark: SparkSession, root: str) -> DataFrame:
     """Payment forms per submitting user and outcome ('accepted' or the reject reason)."""
     t = ledger(spark, root)

@@ -4,8 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feeledger.jobs.common import ledger
-from feeledger.session import ledger_location
+from feeledger.jobs.common import kept_location, ledger
 from feeledger.sources.tables import table_path
 from feeledger.streaming.balances import stream_sale_balances as run_stream
 
@@ -24,7 +23,7 @@ def stream_sale_balances(spark: SparkSession, root: str) -> DataFrame:
         t.sales,
         t.payments,
         exact_glob(table_path(root, "payment_changes")),
-        ledger_location(spark, root, "balance-stream"),
+        kept_location(spark, root, "balance-stream"),
     )
 
 

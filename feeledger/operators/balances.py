@@ -136,33 +136,52 @@ def new_payment_rows(changes: DataFrame, *more: str) -> DataFrame:
     )
 
 
-def apply_payment_inserts(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
-    """Append inserted payments and rebalance every sale they name."""
+@dataclass(frozen=True)
+class PaymentChange:
+    """The payments after a change batch, and the sales (at most ``bound``) that it touched."""
+
+    payments: DataFrame
+    touched: DataFrame
+    bound: int
+
+    def applied_to(self, sales: DataFrame) -> LedgerUpdate:
+        return LedgerUpdate(rebalance(sales, self.payments, self.touched, bound=self.bound), self.payments)
+
+
+def named_payments(payments: DataFrame, changes: DataFrame) -> DataFrame:
+    """``(payment_id, sale_id)`` of the stored payments that the changes name, at most one row per change and payment row."""
+    ids = changes.select("payment_id").distinct()
+    return payments.select("payment_id", "sale_id").join(
+        bounded_broadcast(ids, changes.count()), "payment_id", "left_semi"
+    )
+
+
+def insert_payments(payments: DataFrame, changes: DataFrame, named: DataFrame | None = None) -> PaymentChange:
+    """Append the inserted payments; they touch every sale they name."""
     rows = changes.where(F.col("change_type") == "insert")
     inserted = new_payment_rows(distinct_changes(rows))
     new_payments = payments.select(*PAYMENT_COLUMNS).unionByName(inserted)
-    new_sales = rebalance(sales, new_payments, inserted.select("sale_id"), bound=rows.count())
-    return LedgerUpdate(new_sales, new_payments)
+    return PaymentChange(new_payments, inserted.select("sale_id"), rows.count())
 
 
-def apply_payment_updates(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
-    """Replace edited payments (the highest change_seq per payment wins) and rebalance
-    both the sale each payment left and the sale it moved to. Unknown ids change nothing.
+def update_payments(payments: DataFrame, changes: DataFrame, named: DataFrame | None = None) -> PaymentChange:
+    """Replace edited payments (the highest change_seq per payment wins); unknown ids change nothing.
 
-    The payments are joined once to the winning edits; the new payment table and the
-    touched sales both come from that one join.
+    Both the sale that a payment left and the one it moved to are touched. ``named`` may
+    carry a computed :func:`named_payments`, so that the payments are read once less.
     """
     rows = changes.where(F.col("change_type") == "update")
     bound = rows.count()
-    updates = distinct_changes(rows)
     new_cols = ["new_sale_id", "new_payment_date", "new_amount", "new_payment_method"]
     winning = (
-        updates.groupBy("payment_id")
+        distinct_changes(rows)
+        .groupBy("payment_id")
         .agg(F.max_by(F.struct(*new_cols), "change_seq").alias("_w"))
         .withColumn("_edited", F.lit(True))
     )
     # A bounded batch of edits is broadcast, so the payments are never shuffled.
-    joined = payments.select(*PAYMENT_COLUMNS).join(bounded_broadcast(winning, bound), "payment_id", "left")
+    winning = bounded_broadcast(winning, bound)
+    joined = payments.select(*PAYMENT_COLUMNS).join(winning, "payment_id", "left")
     edited = F.col("_edited").isNotNull()
     new_payments = joined.select(
         "payment_id",
@@ -171,26 +190,28 @@ def apply_payment_updates(sales: DataFrame, payments: DataFrame, changes: DataFr
         F.when(edited, F.col("_w.new_amount")).otherwise(F.col("amount_paid")).alias("amount_paid"),
         F.when(edited, F.col("_w.new_payment_method")).otherwise(F.col("payment_method")).alias("payment_method"),
     )
-    hits = joined.where(edited)
-    keys = hits.select("sale_id").unionByName(hits.select(F.col("_w.new_sale_id").alias("sale_id")))
+    before = payments.select("payment_id", "sale_id") if named is None else named
+    hits = before.join(winning, "payment_id", "inner")
+    touched = hits.select(F.explode(F.array("sale_id", "_w.new_sale_id")).alias("sale_id"))
     # Each edit names at most two sales.
-    return LedgerUpdate(rebalance(sales, new_payments, keys, bound=2 * bound), new_payments)
+    return PaymentChange(new_payments, touched, 2 * bound)
 
 
-def apply_payment_deletes(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
-    """Remove deleted payments and rebalance the sales that lost them (0.00 when none remain)."""
+def delete_payments(payments: DataFrame, changes: DataFrame, named: DataFrame | None = None) -> PaymentChange:
+    """Remove the deleted payments; the sales that lost them are touched."""
     rows = changes.where(F.col("change_type") == "delete")
     bound = rows.count()
-    deleted = rows.select("payment_id").distinct().withColumn("_deleted", F.lit(True))
-    joined = payments.select(*PAYMENT_COLUMNS).join(bounded_broadcast(deleted, bound), "payment_id", "left")
-    new_payments = joined.where(F.col("_deleted").isNull()).select(*PAYMENT_COLUMNS)
-    removed = joined.where(F.col("_deleted").isNotNull()).select("sale_id")
-    return LedgerUpdate(rebalance(sales, new_payments, removed, bound=bound), new_payments)
+    deleted = bounded_broadcast(rows.select("payment_id").distinct(), bound)
+    before = payments.select("payment_id", "sale_id") if named is None else named
+    return PaymentChange(
+        payments.select(*PAYMENT_COLUMNS).join(deleted, "payment_id", "left_anti"),
+        before.join(deleted, "payment_id", "left_semi").select("sale_id"),
+        bound,
+    )
 
 
-def apply_payment_changes(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
-    """Merge the whole change log into the payments in change_seq order, then rebalance
-    every sale named as old or new sale of any change.
+def merge_payment_log(payments: DataFrame, changes: DataFrame, named: DataFrame | None = None) -> PaymentChange:
+    """Merge the whole change log into the payments in change_seq order; every sale that a change names is touched.
 
     Only the last change of each payment decides its final row: a delete removes it,
     an insert sets it, and an update sets it only if the payment exists just before,
@@ -218,20 +239,35 @@ def apply_payment_changes(sales: DataFrame, payments: DataFrame, changes: DataFr
         .otherwise(F.col("_stored").isNotNull())
     )
     changed_ids = bounded_broadcast(per_payment.select("payment_id"), bound)
-    stored = payments.select(*PAYMENT_COLUMNS)
     # Unchanged payments pass through a map-side anti join; only the changed
     # ones (at most one per change row) meet their decision.
-    unchanged = stored.join(changed_ids, "payment_id", "left_anti")
-    stored_ids = stored.join(changed_ids, "payment_id", "left_semi").select(
-        "payment_id", F.lit(True).alias("_stored")
-    )
+    unchanged = payments.select(*PAYMENT_COLUMNS).join(changed_ids, "payment_id", "left_anti")
+    before = payments.select("payment_id", "sale_id") if named is None else named
+    stored_ids = before.join(changed_ids, "payment_id", "left_semi").select("payment_id", F.lit(True).alias("_stored"))
     decided = per_payment.join(bounded_broadcast(stored_ids, bound), "payment_id", "left")
     final_rows = new_payment_rows(decided.where(present).select("payment_id", "_last.*"))
-    new_payments = unchanged.unionByName(final_rows)
-    keys = log.select(F.col("old_sale_id").alias("sale_id")).unionByName(
-        log.select(F.col("new_sale_id").alias("sale_id"))
-    )
-    return LedgerUpdate(rebalance(sales, new_payments, keys, bound=2 * bound), new_payments)
+    touched = log.select(F.explode(F.array("old_sale_id", "new_sale_id")).alias("sale_id"))
+    return PaymentChange(unchanged.unionByName(final_rows), touched, 2 * bound)
+
+
+def apply_payment_inserts(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
+    """Append inserted payments and rebalance every sale they name."""
+    return insert_payments(payments, changes).applied_to(sales)
+
+
+def apply_payment_updates(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
+    """Replace edited payments and rebalance both the sale each one left and the sale it moved to."""
+    return update_payments(payments, changes).applied_to(sales)
+
+
+def apply_payment_deletes(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
+    """Remove deleted payments and rebalance the sales that lost them (0.00 when none remain)."""
+    return delete_payments(payments, changes).applied_to(sales)
+
+
+def apply_payment_changes(sales: DataFrame, payments: DataFrame, changes: DataFrame) -> LedgerUpdate:
+    """Merge the whole change log in change_seq order, then rebalance every sale that a change names."""
+    return merge_payment_log(payments, changes).applied_to(sales)
 
 
 def open_status(status_col: str = "status"):

@@ -21,7 +21,7 @@ from feeledger.sources.csv_exports import (
     load_sales_csv,
     load_users_csv,
 )
-from feeledger.sources.versions import read_current, write_tables
+from feeledger.sources.versions import latest, write_tables
 
 
 @dataclass(frozen=True)
@@ -61,18 +61,22 @@ def bootstrap_ledger(lines: DataFrame) -> Bootstrap:
 
 
 def publish_bootstrap(spark: SparkSession, lines: DataFrame, root: str) -> Bootstrap:
-    """Bootstrap, publish the tables as one committed version, and write quarantine and audit beside it.
+    """Bootstrap and publish the tables, the quarantined lines and the integrity violations as one version.
 
-    The returned tables are read back from the published version.
+    All that is returned is read back from the published version.
     """
     boot = bootstrap_ledger(lines)
-    write_tables(spark, boot.tables, root)
-    published = {name: read_current(spark, root, name) for name in boot.tables}
-    boot.quarantine.write.mode("errorifexists").parquet(f"{root}/_quarantine")
+    names = list(boot.tables)
+    write_tables(
+        spark,
+        boot.tables | {"quarantined_lines": boot.quarantine},
+        root,
+        derive=lambda new: {"violations": integrity_audit({name: new[name] for name in names})},
+    )
     boot.release()
-    integrity_audit(published).write.mode("errorifexists").parquet(f"{root}/_violations")
+    published = latest(spark, root)
     return Bootstrap(
-        published,
-        spark.read.parquet(f"{root}/_quarantine"),
-        audited=spark.read.parquet(f"{root}/_violations"),
+        {name: published.read(spark, name) for name in names},
+        published.read(spark, "quarantined_lines"),
+        audited=published.read(spark, "violations"),
     )

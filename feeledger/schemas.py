@@ -108,6 +108,9 @@ PAYMENT_CHANGES = _schema(
     ("new_payment_method", StringType()),
 )
 
+# The key that the entry form gave each request; a form sent again keeps its key.
+FORM_KEYS = _schema(("request_seq", LongType()), ("form_key", LongType()))
+
 CSV_LINES = _schema(
     ("file_name", StringType()),
     ("line_no", LongType()),
@@ -135,6 +138,8 @@ TABLE_SCHEMAS = {
     "payment_splits": PAYMENT_SPLITS,
     "sale_requests": SALE_REQUESTS,
     "payment_requests": PAYMENT_REQUESTS,
+    "sale_form_keys": FORM_KEYS,
+    "payment_form_keys": FORM_KEYS,
     "payment_changes": PAYMENT_CHANGES,
     "csv_lines": CSV_LINES,
 }

@@ -78,9 +78,10 @@ def new_location(spark: SparkSession, kind: str) -> str:
 
 
 def ledger_location(spark: SparkSession, source: str, kind: str) -> str:
-    """The lasting folder under the shared root for ``kind`` of data derived from the tables in ``source``.
+    """The lasting folder under the shared root for ``kind`` of data derived from ``source``.
 
     It is the same in every application, so later jobs find what earlier ones
-    published and a stopped stream resumes.
+    published and a stopped stream resumes. ``source`` is a folder of tables, or any
+    text that names one state of them.
     """
     return f"{shared_root(spark)}/{kind}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

@@ -13,9 +13,8 @@ as 0). The stream:
    fresh attempt folder, so a replayed batch never overwrites or deletes.
 
 The opening balances (each sale's gross and the sum of its stored payments) are
-published once beside the checkpoint as a committed table version, so a
-micro-batch never re-aggregates the payment table and a crash while writing it
-is never read. A restarted query resumes from its checkpoint: the dedup and sum
+published once beside the checkpoint, in buckets of sale ids. A micro-batch reads
+only the buckets of the sales it touches, and never the payment table. A restarted query resumes from its checkpoint: the dedup and sum
 states are restored, and a replayed batch adds an identical attempt, so no
 change counts twice and none is lost. State lives in the RocksDB store
 when the session selects it; it holds one row per change_seq and per sale.
@@ -32,7 +31,7 @@ from pyspark.sql import functions as F
 from feeledger.functions.ledger import status_expr
 from feeledger.operators.sizing import bounded_broadcast
 from feeledger.schemas import MONEY, PAYMENT_CHANGES, PENDING
-from feeledger.sources.versions import current_version, read_if_written, table_location, write_tables
+from feeledger.sources.versions import STRETCH, Version, buckets_of, commit, latest, read_if_written, write_buckets
 
 BALANCE_COLUMNS = ["sale_id", "received_amount", "pending_amount", "status"]
 
@@ -75,6 +74,20 @@ def balances_from_net(net: DataFrame, opening: DataFrame) -> DataFrame:
     )
 
 
+def published_opening(spark: SparkSession, sales: DataFrame, payments: DataFrame, root: str, stretch: int = STRETCH) -> Version:
+    """The opening balances under ``root``, computed and published on the first call."""
+    found = latest(spark, root)
+    if found.number:
+        return found
+    return commit(spark, found, {"opening": write_buckets(opening_balances(sales, payments), root, "opening", stretch)})
+
+
+def opening_of(touched: DataFrame, opening: Version) -> DataFrame:
+    """The opening balances in the buckets that hold the sales in ``touched``; no other file is read."""
+    table = opening.tables["opening"]
+    return table.in_buckets(buckets_of(touched, table.stretch)).read(touched.sparkSession)
+
+
 def start_balance_stream(
     spark: SparkSession,
     sales: DataFrame,
@@ -89,11 +102,7 @@ def start_balance_stream(
     Returns the StreamingQuery. ``<location>/balances/batch_id=<n>`` holds each
     batch's new balances of the sales it touched.
     """
-    opening_root = f"{location}/opening"
-    if current_version(spark, opening_root) is None:
-        # Sorted by sale, so each batch's lookups touch narrow row-group ranges.
-        write_tables(spark, {"opening": opening_balances(sales, payments)}, opening_root, {"opening": ["sale_id"]})
-    opening_path = table_location(opening_root, "opening", current_version(spark, opening_root))
+    opening = published_opening(spark, sales, payments, f"{location}/opening")
 
     reader = spark.readStream.schema(PAYMENT_CHANGES)
     if max_files_per_trigger:
@@ -114,9 +123,8 @@ def start_balance_stream(
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             touched = bounded_broadcast(batch, batch.count())
-            opening = batch.sparkSession.read.parquet(opening_path)
             attempt = uuid.uuid4().hex
-            balances_from_net(touched, opening).write.mode("errorifexists").parquet(
+            balances_from_net(touched, opening_of(batch, opening)).write.mode("errorifexists").parquet(
                 f"{output}/batch_id={batch_id}/attempt={attempt}"
             )
         finally:

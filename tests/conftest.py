@@ -17,6 +17,8 @@ LEDGER_TABLES = [
     "payment_splits",
     "sale_requests",
     "payment_requests",
+    "sale_form_keys",
+    "payment_form_keys",
     "payment_changes",
     "csv_lines",
 ]
