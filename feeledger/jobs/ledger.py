@@ -28,7 +28,7 @@ from feeledger.sources.versions import Version, read_current, write_tables
 _KEPT_SALE_COLS_SQL = "sale_id, branch_id, sale_date, name, mobile_number, product_name, gross_sales"
 
 
-def _rebalance_sql(prefix: str) -> str:
+def rebalance_sql(prefix: str) -> str:
     """SQL finishing a rebalance: ``prefix`` defines CTEs ``pay(sale_id, amount_paid)`` after the
     change and ``touched(sale_id)``; touched sales are recomputed, the rest kept."""
     return prefix + f"""
@@ -62,7 +62,7 @@ def reconcile_balances(spark: SparkSession, root: str) -> DataFrame:
     return read_current(spark, out, "customer_sales")
 
 
-RECONCILE_BALANCES_SQL = _rebalance_sql(
+RECONCILE_BALANCES_SQL = rebalance_sql(
     "WITH pay AS (SELECT sale_id, amount_paid FROM payment_splits), touched AS (SELECT sale_id FROM customer_sales)"
 )
 
@@ -99,7 +99,7 @@ def apply_payment_inserts(spark: SparkSession, root: str) -> DataFrame:
     return _apply(spark, root, "insert", balances.insert_payments).read(spark, "customer_sales")
 
 
-APPLY_PAYMENT_INSERTS_SQL = _rebalance_sql("""
+APPLY_PAYMENT_INSERTS_SQL = rebalance_sql("""
 WITH ins AS (SELECT DISTINCT * FROM payment_changes WHERE change_type = 'insert'),
 pay AS (SELECT sale_id, amount_paid FROM payment_splits UNION ALL SELECT new_sale_id, new_amount FROM ins),
 touched AS (SELECT new_sale_id AS sale_id FROM ins)
@@ -110,7 +110,7 @@ def apply_payment_updates(spark: SparkSession, root: str) -> DataFrame:
     return _apply(spark, root, "update", balances.update_payments).read(spark, "customer_sales")
 
 
-APPLY_PAYMENT_UPDATES_SQL = _rebalance_sql("""
+APPLY_PAYMENT_UPDATES_SQL = rebalance_sql("""
 WITH u AS (SELECT DISTINCT * FROM payment_changes WHERE change_type = 'update'),
 w AS (SELECT * FROM u QUALIFY row_number() OVER (PARTITION BY payment_id ORDER BY change_seq DESC) = 1),
 hit AS (SELECT p.payment_id, p.sale_id AS before_sale, w.new_sale_id, w.new_amount
@@ -125,7 +125,7 @@ def apply_payment_deletes(spark: SparkSession, root: str) -> DataFrame:
     return _apply(spark, root, "delete", balances.delete_payments).read(spark, "customer_sales")
 
 
-APPLY_PAYMENT_DELETES_SQL = _rebalance_sql("""
+APPLY_PAYMENT_DELETES_SQL = rebalance_sql("""
 WITH del AS (SELECT DISTINCT payment_id FROM payment_changes WHERE change_type = 'delete'),
 pay AS (SELECT sale_id, amount_paid FROM payment_splits WHERE payment_id NOT IN (SELECT payment_id FROM del)),
 touched AS (SELECT sale_id FROM payment_splits WHERE payment_id IN (SELECT payment_id FROM del))
@@ -374,7 +374,7 @@ def _counted_forms_sql(name: str, requests: str, keys: str) -> str:
            QUALIFY k.form_key IS NULL OR row_number() OVER (PARTITION BY k.form_key ORDER BY r.request_seq) = 1)"""
 
 
-POST_FORM_INTAKE_SQL = _rebalance_sql(f"""
+POST_FORM_INTAKE_SQL = rebalance_sql(f"""
 WITH {_counted_forms_sql("sale_forms", "sale_requests", "sale_form_keys")},
 {_counted_forms_sql("payment_forms", "payment_requests", "payment_form_keys")},
 new_sales AS ({ADD_SALES_SQL.replace("sale_requests", "sale_forms")}),

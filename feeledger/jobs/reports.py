@@ -11,10 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feeledger.functions.ledger import with_pending_amount, with_status
-from feeledger.jobs.common import ledger, snapshot_date, table
+from feeledger.jobs.common import kept_location, ledger, snapshot_date, table
 from feeledger.operators import aggregates as agg
 from feeledger.operators import filters, joins, scans, topk
-from feeledger.plans.reports import report_row_counts
+from feeledger.plans import listings, reports
 
 SALE_COLS_SQL = (
     "sale_id, branch_id, sale_date, name, mobile_number, product_name, "
@@ -469,9 +469,32 @@ NEWEST_SALES_FIRST_SQL = f"SELECT {SALE_COLS_SQL} FROM customer_sales ORDER BY s
 # --- catalogue -----------------------------------------------------------------
 
 
-def run_report(spark: SparkSession, root: str) -> DataFrame:
-    """Every canned report run by name over the tables: ``(report_name, row_count)``."""
-    return report_row_counts(ledger(spark, root).as_dict())
+def run_report(spark: SparkSession, root: str, name: str = "monthly_sales_summary") -> DataFrame:
+    """The rows of the canned report ``name``, over all sales and without user scoping."""
+    return reports.run_report(ledger(spark, root).as_dict(), name)
+
+
+RUN_REPORT_SQL = MONTHLY_SALES_SUMMARY_SQL
+
+
+def publish_reports(spark: SparkSession, root: str) -> DataFrame:
+    """Every canned report published under its name, and the rows of all of them as text cells."""
+    tables = ledger(spark, root).as_dict()
+    published = reports.publish_reports(spark, tables, kept_location(spark, root, "reports"))
+    return reports.report_cells(spark, published)
+
+
+def branch_sales_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Each branch's sales listing published by itself, newest sale first, and the rows of all of them."""
+    t = ledger(spark, root)
+    published = listings.publish_listings(spark, t.sales, t.branches, kept_location(spark, root, "listings"))
+    return listings.all_listings(spark, published)
+
+
+BRANCH_SALES_LISTINGS_SQL = f"""
+SELECT {_s_sql("s")}, b.branch_name, row_number() OVER (PARTITION BY s.branch_id ORDER BY s.sale_id DESC) AS position
+FROM customer_sales s JOIN branches b ON s.branch_id = b.branch_id
+"""
 
 # --- further receivables reports -------------------------------------------------
 
@@ -527,7 +550,7 @@ CATALOGUE_SQL = {
     "all_payments": ALL_PAYMENTS_SQL,
     "open_sales": OPEN_SALES_SQL,
     "sales_for_branch_name": f"""SELECT {SALE_COLS_SQL} FROM customer_sales WHERE branch_id IN
-        (SELECT branch_id FROM branches WHERE lower(rtrim(branch_name)) = 'chennai')""",
+        (SELECT branch_id FROM branches WHERE lower(rtrim(branch_name)) = 'riverside')""",
     "total_gross_sales": TOTAL_GROSS_SALES_SQL,
     "total_received_amount": TOTAL_RECEIVED_AMOUNT_SQL,
     "total_pending_amount": TOTAL_PENDING_AMOUNT_SQL,
@@ -549,9 +572,23 @@ CATALOGUE_SQL = {
     "high_value_sales": HIGH_VALUE_SALES_SQL,
 }
 
-RUN_REPORT_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS report_name, COUNT(*) AS row_count FROM ({sql})" for name, sql in CATALOGUE_SQL.items()
-)
+# Orders that are part of a report's result.
+_POSITION_SQL = {
+    "daily_sales_trend": "sale_date",
+    "monthly_sales_summary": "year, month",
+    "top_sales": "gross_sales DESC, sale_id",
+    "top_branch": "total_sales DESC, branch_name",
+}
+
+
+def _cells_sql(name: str, sql: str) -> str:
+    place = f"CAST(row_number() OVER (ORDER BY {_POSITION_SQL[name]}) AS INTEGER)" if name in _POSITION_SQL else "NULL::INTEGER"
+    return f"""
+SELECT '{name}' AS report_name, position, list_value(*COLUMNS(* EXCLUDE (position))) AS cells
+FROM (SELECT COLUMNS(* EXCLUDE (position))::VARCHAR, position FROM (SELECT *, {place} AS position FROM ({sql})))"""
+
+
+PUBLISH_REPORTS_SQL = "\nUNION ALL\n".join(_cells_sql(name, sql) for name, sql in CATALOGUE_SQL.items())
 
 
 def branch_product_mix(spark: SparkSession, root: str) -> DataFrame:

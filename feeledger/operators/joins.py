@@ -15,7 +15,7 @@ from feeledger.functions.text import equals_folded, folded, is_super_admin
 from feeledger.schemas import SALE_COLUMNS
 
 
-def _with_branch_name(sales: DataFrame, branches: DataFrame) -> DataFrame:
+def with_branch_name(sales: DataFrame, branches: DataFrame) -> DataFrame:
     """Inner join to branches: sales of a missing branch drop out."""
     return sales.join(branches.select("branch_id", "branch_name"), "branch_id", "inner").select(
         *SALE_COLUMNS, "branch_name"
@@ -24,13 +24,13 @@ def _with_branch_name(sales: DataFrame, branches: DataFrame) -> DataFrame:
 
 def sales_with_branch(sales: DataFrame, branches: DataFrame) -> DataFrame:
     """Every sale of an existing branch with its branch name, newest id first."""
-    return _with_branch_name(sales, branches).orderBy(F.desc("sale_id"))
+    return with_branch_name(sales, branches).orderBy(F.desc("sale_id"))
 
 
 def sales_for_branch(sales: DataFrame, branches: DataFrame, branch_id: int | None = None) -> DataFrame:
     """The sales listing page: one branch id, or every branch when None; newest id first."""
     s = sales if branch_id is None else sales.where(F.col("branch_id") == F.lit(branch_id))
-    return _with_branch_name(s, branches).orderBy(F.desc("sale_id"))
+    return with_branch_name(s, branches).orderBy(F.desc("sale_id"))
 
 
 def user_scope(users: DataFrame, branches: DataFrame, username: str | None = None) -> DataFrame:
@@ -91,7 +91,7 @@ def scope_filter(scope: DataFrame, resolve: bool = True) -> Column:
 
 def sales_for_scope(sales: DataFrame, branches: DataFrame, scope: DataFrame, resolve: bool = True) -> DataFrame:
     """Sales (with branch name) a resolved user may see; nothing for an empty scope."""
-    return _with_branch_name(sales.where(scope_filter(scope, resolve)), branches)
+    return with_branch_name(sales.where(scope_filter(scope, resolve)), branches)
 
 
 def sales_for_user(sales: DataFrame, branches: DataFrame, users: DataFrame, username: str) -> DataFrame:

@@ -9,11 +9,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feeledger.operators import aggregates as agg
 from feeledger.operators import filters, joins, scans, topk
+from feeledger.sources.versions import Version, commit, latest, write_table
 
 Tables = dict[str, DataFrame]
 
@@ -27,7 +28,7 @@ REPORTS: dict[str, Callable[..., DataFrame]] = {
     "all_branches": lambda t: scans.all_branches(t["branches"]),
     "all_payments": lambda t: scans.all_payments(t["payment_splits"]),
     "open_sales": lambda t: filters.open_sales(_s(t)),
-    "sales_for_branch_name": lambda t, branch_name="Chennai": joins.sales_for_branch_name(
+    "sales_for_branch_name": lambda t, branch_name="Riverside": joins.sales_for_branch_name(
         _s(t), t["branches"], branch_name
     ),
     "total_gross_sales": lambda t: agg.total_gross_sales(_s(t)),
@@ -61,10 +62,47 @@ def run_report(tables: Tables, name: str, **params) -> DataFrame:
     return report(tables, **params)
 
 
-def report_row_counts(tables: Tables, names: list[str] | None = None) -> DataFrame:
-    """``(report_name, row_count)`` for each named report (all by default), as one plan."""
-    frames = [
-        run_report(tables, name).agg(F.lit(name).alias("report_name"), F.count(F.lit(1)).alias("row_count"))
-        for name in (names or list(REPORTS))
-    ]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+#: Reports whose rows come in an order that is part of their result: the columns, and whether each ascends.
+ORDERED = {
+    "daily_sales_trend": {"sale_date": True},
+    "monthly_sales_summary": {"year": True, "month": True},
+    "top_sales": {"gross_sales": False, "sale_id": True},
+    "top_branch": {"total_sales": False, "branch_name": True},
+}
+
+
+def _order(name: str) -> list[Column]:
+    return [F.asc(column) if ascending else F.desc(column) for column, ascending in ORDERED[name].items()]
+
+
+def publish_reports(spark: SparkSession, tables: Tables, root: str, params: dict[str, dict] | None = None) -> Version:
+    """Run every canned report and publish each as a table under its own name, all as one version.
+
+    ``params`` may give parameters by report name. Each table keeps its report's columns and types.
+    """
+    params = params or {}
+    base = latest(spark, root)
+    return commit(
+        spark, base, {name: write_table(run_report(tables, name, **params.get(name, {})), root, name) for name in REPORTS}
+    )
+
+
+def open_report(spark: SparkSession, published: Version, name: str) -> DataFrame:
+    """One published report, in its order if it has one."""
+    rows = published.read(spark, name)
+    return rows.orderBy(*_order(name)) if name in ORDERED else rows
+
+
+def report_cells(spark: SparkSession, published: Version) -> DataFrame:
+    """All published reports in one table: ``report_name``, ``position`` and the row's ``cells`` as text.
+
+    ``position`` counts from 1 in ordered reports, which have a row per day at most, and is
+    NULL in others. Dates read yyyy-MM-dd and decimals show all their decimals.
+    """
+    frames = []
+    for name in REPORTS:
+        rows = published.read(spark, name)
+        position = F.row_number().over(Window.orderBy(*_order(name))) if name in ORDERED else F.lit(None).cast("int")
+        cells = F.array(*[F.col(c).cast("string") for c in rows.columns])
+        frames.append(rows.select(F.lit(name).alias("report_name"), position.alias("position"), cells.alias("cells")))
+    return reduce(DataFrame.unionByName, frames)

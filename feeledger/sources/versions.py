@@ -156,18 +156,25 @@ def write_table(df: DataFrame, root: str, name: str, keys: list[str] | None = No
     return StoredTable(df.schema.json(), [path])
 
 
-def write_buckets(df: DataFrame, root: str, name: str, stretch: int = STRETCH) -> StoredTable:
-    """Write ``df`` to one fresh folder for each bucket of its ``sale_id``.
+def write_parts(df: DataFrame, root: str, name: str, part: str, keys: list[str]) -> dict[str, str]:
+    """Write ``df`` to one fresh folder for each value of its column ``part``, and return the folders by value.
 
-    Rows are dealt by bucket; a bucket too large for one task is split over several.
+    Rows are dealt by that column, which the files leave out; a part too large for one
+    task is split over several. Each task's rows are sorted by ``keys``.
     """
     path = f"{root.rstrip('/')}/{name}/{uuid.uuid4().hex}"
-    dealt = df.withColumn("bucket", bucket_of(F.col("sale_id"), stretch)).hint("rebalance", "bucket")
-    dealt = dealt.sortWithinPartitions("bucket", *CLUSTER_KEYS.get(name, ["sale_id"]))
-    dealt.write.mode("errorifexists").partitionBy("bucket").parquet(path)
+    dealt = df.hint("rebalance", part).sortWithinPartitions(part, *keys)
+    dealt.write.mode("errorifexists").partitionBy(part).parquet(path)
     storage, place = _storage(df.sparkSession, path)
-    names = [s.getPath().getName() for s in storage.listStatus(place)]
-    return StoredTable(df.schema.json(), [f"{path}/{n}" for n in sorted(names) if n.startswith("bucket=")], stretch)
+    names = sorted(s.getPath().getName() for s in storage.listStatus(place))
+    return {n.partition("=")[2]: f"{path}/{n}" for n in names if n.startswith(f"{part}=")}
+
+
+def write_buckets(df: DataFrame, root: str, name: str, stretch: int = STRETCH) -> StoredTable:
+    """Write ``df`` to one fresh folder for each bucket of its ``sale_id``."""
+    bucketed = df.withColumn("bucket", bucket_of(F.col("sale_id"), stretch))
+    folders = write_parts(bucketed, root, name, "bucket", CLUSTER_KEYS.get(name, ["sale_id"]))
+    return StoredTable(df.schema.json(), list(folders.values()), stretch)
 
 
 def write_tables(

@@ -9,6 +9,8 @@ import decimal
 def _norm(v):
     if isinstance(v, float):
         return round(v, 9)
+    if isinstance(v, list):
+        return str(v)
     if isinstance(v, decimal.Decimal):
         return v.normalize()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
