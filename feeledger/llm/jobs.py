@@ -18,6 +18,7 @@ from feeledger.llm.quality import KEEP, fitted_quality, score_quality
 from feeledger.llm.samples import held_out
 from feeledger.llm.storage import table, tokenizer_file
 from feeledger.llm.toxicity import THRESHOLD, fitted_toxicity, score_toxicity
+from feeledger.llm.url_filter import ALLOW, BLOCK, SiteRule, judge_urls
 from feeledger.llm.winnowing import edited_fingerprints
 
 
@@ -80,3 +81,19 @@ def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """SentencePiece ids of every document, and whether they decode to its text again."""
     model = Path(tokenizer_file("piece_bpe_32k.model")).read_bytes()
     return encode_pieces(table(spark, folder, "documents"), model, check=True)
+
+
+#: Sites whose addresses are judged as a whole, whatever terms they hold.
+SITE_RULES = [
+    SiteRule("org", "/", ALLOW),
+    SiteRule("example.org", "/es/", BLOCK),
+    SiteRule("example.org", "/en/1", BLOCK),
+    SiteRule("com", "/fr/", ALLOW),
+    SiteRule("com", "/de/", BLOCK),
+]
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the address of every page is allowed or blocked, and by which rule or terms."""
+    judged = judge_urls(table(spark, folder, "pages").select("page_id", "url"), SITE_RULES)
+    return judged.select("page_id", "judged.*")
