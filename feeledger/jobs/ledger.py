@@ -20,9 +20,10 @@ from feeledger.operators import balances, intake
 from feeledger.operators.ids import assign_ids as assign_ids_op
 from feeledger.operators.quality import check_no_overpayment
 from feeledger.plans.posting import post_forms, utc_day
+from feeledger.plans.totals import follow_ledger
 from feeledger.session import shared_root
 from feeledger.sources.kept_ledger import append_rows, change_payments
-from feeledger.sources.versions import Version, read_current, write_tables
+from feeledger.sources.versions import Version, latest, read_current, write_tables
 
 # Sale columns a rebalance never changes.
 _KEPT_SALE_COLS_SQL = "sale_id, branch_id, sale_date, name, mobile_number, product_name, gross_sales"
@@ -415,3 +416,35 @@ SELECT submitted_by, coalesce(reject_reason, 'accepted') AS outcome, COUNT(*) AS
        CAST(SUM(gross_sales) AS DECIMAL(22,2)) AS total_gross
 FROM v GROUP BY submitted_by, coalesce(reject_reason, 'accepted')
 """
+
+
+def refresh_report_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Sales totals per branch id and day after the submitted sale forms and then the payment changes came in.
+
+    Ledger and totals are both kept: a repeated run posts only new forms, applies only new
+    changes, and reads only the sales in buckets that these touch.
+    """
+    shared_root(spark)
+    t = ledger(spark, root)
+    requests, changes = table(spark, root, "sale_requests"), table(spark, root, "payment_changes")
+    no_payments = table(spark, root, "payment_requests").limit(0)
+    no_keys = table(spark, root, "sale_form_keys").limit(0)
+
+    state = kept(spark, root, "totalled")
+    totals = follow_ledger(spark, latest(spark, kept_location(spark, root, "totals")), state)
+    state = post_forms(spark, state, requests, no_payments, no_keys, no_keys, t.branches, t.users)
+    totals = follow_ledger(spark, totals, state)
+    state = change_payments(spark, state, changes, balances.merge_payment_log)
+    return follow_ledger(spark, totals, state).read(spark, "totals")
+
+
+REFRESH_REPORT_TOTALS_SQL = """
+SELECT branch_id, sale_date, COUNT(*) AS sales_count, CAST(SUM(gross_sales) AS DECIMAL(22,2)) AS gross_sales,
+       CAST(coalesce(SUM(received_amount), 0) AS DECIMAL(22,2)) AS received_amount,
+       CAST(coalesce(SUM(pending_amount), 0) AS DECIMAL(23,2)) AS pending_amount
+FROM (""" + rebalance_sql(f"""
+WITH new_sales AS ({ADD_SALES_SQL}),
+ledger_sales AS (SELECT * FROM customer_sales UNION ALL SELECT * EXCLUDE (request_seq) FROM new_sales),
+pay AS ({APPLY_PAYMENT_CHANGES_SQL}),
+touched AS (SELECT old_sale_id AS sale_id FROM payment_changes UNION ALL SELECT new_sale_id FROM payment_changes)
+""").replace("FROM customer_sales s", "FROM ledger_sales s") + ") GROUP BY branch_id, sale_date"
