@@ -7,6 +7,7 @@ parameters) returning a lazy DataFrame; the caller chooses the action.
 from __future__ import annotations
 
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from feeledger.operators import aggregates as agg
 from feeledger.operators import filters, joins, scans, topk
-from feeledger.sources.versions import Version, commit, latest, write_table
+from feeledger.sources.versions import StoredTable, Version, commit, latest, write_table
 
 Tables = dict[str, DataFrame]
 
@@ -62,6 +63,8 @@ def run_report(tables: Tables, name: str, **params) -> DataFrame:
     return report(tables, **params)
 
 
+#: Reports that are written side by side.
+REPORTS_AT_ONCE = 6
 #: Reports whose rows come in an order that is part of their result: the columns, and whether each ascends.
 ORDERED = {
     "daily_sales_trend": {"sale_date": True},
@@ -82,9 +85,14 @@ def publish_reports(spark: SparkSession, tables: Tables, root: str, params: dict
     """
     params = params or {}
     base = latest(spark, root)
-    return commit(
-        spark, base, {name: write_table(run_report(tables, name, **params.get(name, {})), root, name) for name in REPORTS}
-    )
+
+    def write(name: str) -> StoredTable:
+        return write_table(run_report(tables, name, **params.get(name, {})), root, name)
+
+    # Most reports are small; several at a time keep the cluster busy.
+    with ThreadPoolExecutor(REPORTS_AT_ONCE) as pool:
+        written = dict(zip(REPORTS, pool.map(write, REPORTS)))
+    return commit(spark, base, written)
 
 
 def open_report(spark: SparkSession, published: Version, name: str) -> DataFrame:
