@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from feeledger.llm.page_tree import main_blocks, read_page, template_candidates
 from feeledger.llm.storage import broadcast_if_small, stored
 
-#: A subtree is site furniture if this share of a host's different pages have it, but at least LEAST_PAGES;
-#: ENOUGH_PAGES are enough on a host of any size.
-LEAST_PAGES, LEAST_SHARE, ENOUGH_PAGES = 5, 0.2, 10
+#: A subtree is site furniture if at least LEAST_PAGES different pages of a host have it, and a share of SMALL_SHARE
+#: of them. On larger hosts ENOUGH_PAGES do, as long as they are a share of LARGE_SHARE.
+LEAST_PAGES, SMALL_SHARE, ENOUGH_PAGES, LARGE_SHARE = 5, 0.2, 10, 0.05
 ROWS_AT_ONCE = 256
 
 
@@ -68,7 +68,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
     found = stored(rows.select("page_id", "host", "html").mapInArrow(_subtrees, "page_id long, host string, content long, subtree long"), "subtrees")
     seen = found.select("host", "subtree", "content").distinct().groupBy("host", "subtree").agg(F.count("*").alias("seen"))
     sizes = seen.where("subtree is null").select("host", F.col("seen").alias("pages"))
-    enough = F.greatest(F.lit(LEAST_PAGES), F.least(F.lit(ENOUGH_PAGES), LEAST_SHARE * F.col("pages")))
+    enough = F.greatest(F.lit(LEAST_PAGES), F.least(F.greatest(F.lit(ENOUGH_PAGES), LARGE_SHARE * F.col("pages")), SMALL_SHARE * F.col("pages")))
     recurring = seen.where((F.col("seen") >= LEAST_PAGES) & F.col("subtree").isNotNull()).join(sizes, "host").where(F.col("seen") >= enough).select("host", "subtree")
     furniture = found.join(recurring, ["host", "subtree"]).groupBy(F.col("page_id").alias("marked_page")).agg(F.collect_set("subtree").alias("furniture"))
     furniture = broadcast_if_small(stored(furniture, "furniture"))

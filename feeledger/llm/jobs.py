@@ -7,6 +7,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feeledger.llm.byte_bpe import added_tokens
 from feeledger.llm.html_text import main_texts
 from feeledger.llm.language import fitted_language, predict_language
 from feeledger.llm.line_dedup import without_shared_lines
@@ -30,7 +31,8 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Places of all documents' token pieces in sequences of 2048 tokens."""
     ranks = Path(tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes()
-    return pack_documents(table(spark, folder, "documents"), ranks, capacity=2048, end_id=0, with_ids=False)
+    added = added_tokens(Path(tokenizer_file("byte_bpe_50k.json")).read_bytes())
+    return pack_documents(table(spark, folder, "documents"), ranks, capacity=2048, end_id=0, with_ids=False, added=added)
 
 
 def shared_lines_removed(spark: SparkSession, folder: str) -> DataFrame:

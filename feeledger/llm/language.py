@@ -67,6 +67,8 @@ def fit_language(sample: pa.Table) -> LanguageModel:
     """Fit on text and label, the language of each text."""
     labels = np.array(sample["label"].to_pylist(), object)
     languages = sorted(set(labels.tolist()))
+    if not languages:
+        return LanguageModel([], np.zeros((0, 0), np.int8), np.zeros((len(GRAM_BYTES) * SLOTS, 0), np.float32), np.ones(0))
     codes = codewords(len(languages))
     counts = np.full((len(languages), len(GRAM_BYTES) * SLOTS), 0.5)
     blocks = [(first, data, offsets) for first, data, offsets in text_blocks(sample["text"].combine_chunks())]
@@ -114,7 +116,7 @@ def _languages(model: LanguageModel):
 def predict_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """doc_id, lang_pred, score from 0 to 1, and ambiguous, for every row of ``docs``.
 
-    A null text or one without any letter is ``und`` with score 0. Only ``doc_id`` and
+    A null text or one without any letter is ``und`` with score 0, and so is every text if no language was learned. Only ``doc_id`` and
     ``text`` are read, and the id is passed through unused. Repeated rows get equal results.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -20,8 +20,8 @@ from feeledger.llm.storage import broadcast_if_small, stored
 
 #: Runs of one level that are merged into a run of the next.
 FAN_IN = 4
-#: Parts in which a whole table is added to a store.
-BATCHES = 4
+#: Parts in which a whole table is added to a store; the later ones meet merged runs.
+BATCHES = FAN_IN + 2
 ASCII_SPACE = " \t\n\u000b\f\r"
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -83,7 +83,7 @@ class LineStore:
 
 
 def without_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
-    """``docs`` with three new columns: kept_text, n_lines and n_dropped.
+    """``docs`` with kept_text, n_lines and n_dropped, which replace columns of these names.
 
     Lines end at a line break; a null or empty text is one empty line. A line found
     in at least ``min_documents`` rows (compared without white space at its ends and
@@ -99,16 +99,18 @@ def without_shared_lines(docs: DataFrame, min_documents: int = 10) -> DataFrame:
     frequent = broadcast_if_small(store.finish())
 
     marked = hashed.select("doc_id", F.explode(F.array_distinct("hashes")).alias("line")).join(frequent, "line")
-    marked = marked.groupBy(F.col("doc_id").alias("marked_id")).agg(F.collect_set("line").alias("shared_lines"))
-    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    joined = docs.join(marked, F.col("doc_id").eqNullSafe(F.col("marked_id")), "left")
-    lines = _lines(F.col("text"))
-    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("shared_lines", line_hash(line)), F.lit(False)))
-    joined = joined.withColumn("kept_lines", F.when(F.col("shared_lines").isNotNull(), kept))
+    marked = marked.groupBy("doc_id").agg(F.collect_set("line").alias("shared")).select(F.struct("*").alias("marked"))
+    # The documents travel as one column, so that theirs may have any names.
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+    joined = rows.join(marked, F.col("row.doc_id").eqNullSafe(F.col("marked.doc_id")), "left")
+    lines = _lines(F.col("row.text"))
+    kept = F.filter(lines, lambda line: ~F.coalesce(F.array_contains("marked.shared", line_hash(line)), F.lit(False)))
+    joined = joined.withColumn("kept", F.when(F.col("marked").isNotNull(), kept))
     n_lines = F.size(lines).cast("long")
-    return joined.select(
-        *(docs[c] for c in docs.columns),
-        F.when(F.col("kept_lines").isNull(), text).otherwise(F.array_join("kept_lines", "\n")).alias("kept_text"),
-        n_lines.alias("n_lines"),
-        F.when(F.col("kept_lines").isNull(), F.lit(0)).otherwise(n_lines - F.size("kept_lines")).cast("long").alias("n_dropped"),
-    )
+    whole = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
+    found = {
+        "kept_text": F.when(F.col("kept").isNull(), whole).otherwise(F.array_join("kept", "\n")),
+        "n_lines": n_lines,
+        "n_dropped": F.when(F.col("kept").isNull(), F.lit(0)).otherwise(n_lines - F.size("kept")).cast("long"),
+    }
+    return joined.select(*(F.col("row")[c].alias(c) for c in docs.columns if c not in found), *(x.alias(name) for name, x in found.items()))

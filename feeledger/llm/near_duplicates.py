@@ -129,10 +129,19 @@ def _fine_sketches(size: int):
 
 
 def sketch_distance_limit(similarity: float, sketch: tuple[int, int], deviations: float = 4.5) -> int:
-    """The most differing bits that sketches of a pair with the given similarity show, but for a few cases in a million."""
+    """The most differing bits that sketches of a pair with the given similarity show, but for a few cases in a million.
+
+    The samples that agree vary, and so do the bits that the others fall on.
+    """
     samples, bits = sketch
+
+    def differing(agree: float) -> float:
+        return bits * (1 - (1 - 2 / bits) ** (2 * samples * (1 - agree))) / 2
+
+    usual = differing(similarity)
     lowest = max(0.0, similarity - deviations * math.sqrt(similarity * (1 - similarity) / samples))
-    return math.ceil(bits * (1 - (1 - 2 / bits) ** (2 * samples * (1 - lowest))) / 2)
+    of_bits = deviations * math.sqrt(usual * (1 - usual / bits))
+    return math.ceil(usual + math.hypot(differing(lowest) - usual, of_bits))
 
 
 def _sketch_distance(a: str, b: str) -> Column:

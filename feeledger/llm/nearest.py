@@ -142,7 +142,8 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, slack:
 
     Both tables need ``vec_id`` and ``embedding``. A query's own row is left out, and
     ties go to the smaller vec_id. Vectors that are null, zero or hold a null or
-    non-finite component take no part; nor do rows without vec_id. Of rows that repeat
+    non-finite component take no part; nor do rows without vec_id. Vectors are compared with
+    those of the same length only. Of rows that repeat
     a vec_id one is used.
     """
 
@@ -159,6 +160,6 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, slack:
     held = rows.select("vec_id", "vector", F.lit(False).alias("is_query"), shard.alias("shard"), every(blocks).alias("block"))
     wanted = asked.select("vec_id", "vector", F.lit(True).alias("is_query"), every(shards).alias("shard"), block.alias("block"))
     cells = held.unionByName(wanted)
-    found = cells.groupBy("shard", "block").applyInPandas(_searched(k, slack), "query_id long, vec_id long, score double")
+    found = cells.groupBy(F.size("vector"), "shard", "block").applyInPandas(_searched(k, slack), "query_id long, vec_id long, score double")
     place = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     return found.withColumn("rank", place).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

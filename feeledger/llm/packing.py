@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from feeledger.llm.byte_bpe import encoding, id_bytes
+from feeledger.llm.byte_bpe import encoding
 from feeledger.llm.packing_plan import plan_sequences, slots
 from feeledger.llm.storage import stored
 
@@ -27,17 +27,17 @@ PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long,
 ROWS_AT_ONCE = 512
 
 
-def _pieces(ranks: bytes, capacity: int, end_id: int, with_ids: bool):
+def _pieces(ranks: bytes, added: dict[str, int], capacity: int, end_id: int, with_ids: bool):
     """Arrow batches of (doc_id, text) to pieces; ``place`` numbers a task's pieces of equal length."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = encoding(ranks), np.array([end_id], "<u4").tobytes()
+        encoder, end = encoding(ranks, tuple(added.items())), np.array([end_id], "<u4").tobytes()
         task, seen = TaskContext.get().partitionId(), Counter()
         for batch in (part.slice(i, ROWS_AT_ONCE) for part in batches for i in range(0, part.num_rows, ROWS_AT_ONCE)):
             rows = {name: [] for name in ("doc_id", "piece", "start", "length", "ids_crc32", "task", "place")}
             kept = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                ids = id_bytes(encoder, text or "") + end
+                ids = encoder.id_bytes(text or "") + end
                 total = len(ids) // 4
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]
                 for piece, (start, stop) in enumerate(zip(cuts, cuts[1:], strict=False)):
@@ -73,11 +73,18 @@ def _placed(places: np.ndarray):
     return run
 
 
-def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id: int = 0, with_ids: bool = True) -> DataFrame:
+def pack_documents(
+    docs: DataFrame,
+    ranks: bytes,
+    capacity: int = 2048,
+    end_id: int = 0,
+    with_ids: bool = True,
+    added: dict[str, int] | None = None,
+) -> DataFrame:
     """Pieces of all documents with their place in a sequence of at most ``capacity`` tokens.
 
     ``docs`` needs ``doc_id`` and ``text``; ``ranks`` is the content of the
-    vocabulary's rank file. A document is its token ids and ``end_id``, so a null or
+    vocabulary's rank file, and ``added`` gives strings with ids of their own. A document is its token ids and ``end_id``, so a null or
     empty text is one token. Only a longer document is cut, into pieces of
     ``capacity`` tokens of which the first may be shorter. Repeated rows and rows
     without doc_id are packed like any other.
@@ -87,7 +94,7 @@ def pack_documents(docs: DataFrame, ranks: bytes, capacity: int = 2048, end_id:
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     schema = PIECE_SCHEMA + ", ids array<int>" * with_ids
-    pieces = stored(texts.mapInArrow(_pieces(ranks, capacity, end_id, with_ids), schema), "pieces")
+    pieces = stored(texts.mapInArrow(_pieces(ranks, added or {}, capacity, end_id, with_ids), schema), "pieces")
     by_task = stored(pieces.groupBy("length", "task").agg(F.count("*").alias("pieces")), "piece_counts")
     counts = {row.length: row.pieces for row in by_task.groupBy("length").agg(F.sum("pieces").alias("pieces")).collect()}
     places = slots(plan_sequences(counts, capacity))

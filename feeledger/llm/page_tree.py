@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 
 import xxhash
@@ -34,7 +35,7 @@ ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd"
 #: Elements whose content is no markup; without a closing tag they run to the end of the page.
 RAW = frozenset("script style title textarea".split())
 #: Other elements that hold no text of the page; without a closing tag only the start tag is skipped.
-SKIPPED = frozenset("noscript template svg iframe object math select button audio video canvas".split())
+SKIPPED = frozenset("noscript template svg iframe object annotation annotation-xml select button audio video canvas".split())
 
 _ATTRIBUTES = r"((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+|[^>]*)"
 _MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*){_ATTRIBUTES}>|<[!?/][^>]*>", re.S | re.I)
@@ -95,6 +96,7 @@ def read_page(source: str) -> tuple[list[Element], list[tuple[Element, str]]]:
     root = Element("", None)
     elements, blocks, words = [root], [], []
     here, at, skipped_ends = root, 0, None
+    open_tags = Counter()
 
     def end_block() -> None:
         text = " ".join(html.unescape("".join(words)).split()) if words else ""
@@ -111,6 +113,7 @@ def read_page(source: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             here.parent.parts.append(f"\x01{here.subtree}")
             if here.holds_article or not here.aside:
                 here.parent.chars += here.chars
+            open_tags[here.tag] -= 1
             here = here.parent
 
     while found := _MARKUP.search(source, at):
@@ -129,15 +132,14 @@ def read_page(source: str) -> tuple[list[Element], list[tuple[Element, str]]]:
             continue
         end_block()
         if found[1]:
-            opened = next((x for x in here.up() if x.tag == tag), None)
-            if opened is not None:
-                close(opened)
+            if open_tags[tag]:
+                close(next(x for x in here.up() if x.tag == tag))
             continue
         if here.tag == "p":
             close(here)
         if tag in ENDS:
             ended, within = ENDS[tag]
-            for element in here.up():
+            for element in here.up() if any(open_tags[x] for x in ended) else ():
                 if element.tag in within:
                     break
                 if element.tag in ended:
@@ -150,8 +152,11 @@ def read_page(source: str) -> tuple[list[Element], list[tuple[Element, str]]]:
         marked = tag in FORMS or (tag not in ("html", "body", "main") and bool(named & ASIDE_WORDS)) or bool(found[3] and _HIDDEN.search(found[3]))
         here = Element(tag, here, tag in ASIDE, marked, tag == "header" or (tag not in ("html", "body") and bool(named & HEADER_WORDS)))
         elements.append(here)
+        open_tags[tag] += 1
         if tag in ("article", "main"):
             for element in here.parent.up():
+                if element.holds_article:
+                    break
                 element.holds_article = True
     if at < len(source):
         words.append(source[at:])
@@ -174,26 +179,25 @@ def main_blocks(elements: list[Element], blocks: list[tuple[Element, str]]) -> t
     def aside(element: Element) -> bool:
         return not element.holds_article and (element.aside or (element.marked and small(element, top)))
 
-    articles = [x for x in elements if x.tag == "article" and not any(y.tag == "article" for y in x.parent.up()) and not (x.marked and small(x, elements[0]))]
+    nested = {id(elements[0]): False}  # whether an element lies in an article; elements follow those around them
+    for x in elements[1:]:
+        nested[id(x)] = nested[id(x.parent)] or x.parent.tag == "article"
+    articles = [x for x in elements if x.tag == "article" and not nested[id(x)] and not (x.marked and small(x, elements[0]))]
     mains = [x for x in elements if x.tag == "main"]
     top = max(articles or mains or elements[:1], key=lambda x: x.chars)
     found = top.tag != ""
-    kept = []
-    for element, text in blocks:
-        inside, heading = True, False
-        for x in element.up():
-            if x is top:
-                break
-            heading |= x.tag in HEADINGS
-            header = x.header and not x.holds_article and (x.tag == "header" or small(x, top))
-            if aside(x) or x.tag == "article" or (header and not (found and heading)):
-                inside = False
-                break
-        else:
-            inside = False
-        if inside:
-            kept.append((element, text))
-    return top, kept
+    # Whether text in an element stays, without and with a heading around it further in.
+    stays = {}
+    for x in elements:
+        if x is top:
+            stays[id(x)] = (True, True)
+            continue
+        around = stays[id(x.parent)] if x.parent else (False, False)
+        gone = aside(x) or x.tag == "article"
+        header = x.header and not x.holds_article and (x.tag == "header" or small(x, top))
+        headings = [within or x.tag in HEADINGS for within in (False, True)]
+        stays[id(x)] = tuple(around[heading] and not gone and not (header and not (found and heading)) for heading in headings)
+    return top, [(element, text) for element, text in blocks if stays[id(element)][0]]
 
 
 def template_candidates(top: Element, blocks: list[tuple[Element, str]]) -> dict[int, Element]:
@@ -203,11 +207,12 @@ def template_candidates(top: Element, blocks: list[tuple[Element, str]]) -> dict
     text, and what holds most of the page's text is the article itself.
     """
     total = sum(len(text) for _, text in blocks)
-    found = {}
+    found, seen = {}, set()
     for element, _ in blocks:
         for x in element.up():
-            if x is top:
+            if x is top or id(x) in seen:
                 break
+            seen.add(id(x))
             alone = x.parent.tag in ("", "html", "body")
             if (x.tag not in PROSE or alone) and x.tag not in ("html", "body") and 2 * x.chars <= total:
                 found[x.subtree] = x

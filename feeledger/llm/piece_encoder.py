@@ -132,10 +132,10 @@ class PieceEncoder:
         """Ids of each word, which stands after a space, as little-endian 32-bit integers."""
         if not words:
             return []
-        text = "\0".join([SPACE + word.replace(" ", SPACE) for word in words])
-        points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+        spaced = [SPACE + word.replace(" ", SPACE) for word in words]
+        points = np.frombuffer("\0".join(spaced).encode("utf-32-le"), "<u4")
         letters = self.letter[points]
-        cuts = np.flatnonzero(points == 0)
+        cuts = np.cumsum([len(word) + 1 for word in spaced])[:-1] - 1  # a text may hold the character that parts them
         letters[cuts] = 0
         starts, ends = np.append(0, cuts + 1), np.append(cuts, len(points))
         joins, sizes = self._joins(letters), ends - starts

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feeledger.llm.samples import SAMPLE_ROWS, by_hash, labelled_sample
+from feeledger.llm.samples import SAMPLE_ROWS, affordable, by_hash, labelled_sample
 from feeledger.llm.text_arrays import segment_sums, text_blocks, word_hashes
 
 ROUNDS = 3
@@ -27,6 +27,8 @@ SURE = 0.97
 #: Documents that score lower are rejected.
 KEEP = 0.5
 NAME_SLOTS = 32
+#: Shares of a text's words that are counted, each for many words that share a hash.
+WORD_SLOTS = 128
 _CLASSES = [b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz", b"0123456789", b" \t\r\n", b".,;:'\"-()?", b"!", b"|", b"#$%&*@^~=+_\\/<>[]{}`"]
 _CLASS_OF = np.full(256, len(_CLASSES), np.uint8)
 for _k, _members in enumerate(_CLASSES):
@@ -45,8 +47,11 @@ def _features(texts: pa.Array, sources: list, langs: list) -> tuple[np.ndarray,
         again = np.concatenate([[0], words[1:] == words[:-1]]) if len(words) else np.zeros(0)
         again = segment_sums(again.astype(float), np.concatenate([[0], ends])) / np.maximum(1, counts)
         distinct = np.array([len(np.unique(words[end - count : end])) / max(1, count) for end, count in zip(ends, counts, strict=True)])
+        text = np.repeat(np.arange(n), counts)
+        slots = np.bincount(text * WORD_SLOTS + (words % np.uint64(WORD_SLOTS)).astype(np.int64), minlength=n * WORD_SLOTS)
+        used = np.sqrt(slots.reshape(n, WORD_SLOTS) / np.maximum(1, counts)[:, None])
         length = size / np.maximum(1, counts)
-        content.append(np.column_stack([np.sqrt(shares), again, distinct, np.minimum(length, 50) / 10]))
+        content.append(np.column_stack([np.sqrt(shares), again, distinct, np.minimum(length, 50) / 10, used]))
         lines = segment_sums((data == 10).astype(np.int64), offsets) + 1
         names = np.zeros((n, 2 * NAME_SLOTS))
         for k in range(n):
@@ -100,7 +105,7 @@ def fit_quality(labelled: pa.Table, unlabelled: pa.Table) -> QualityModel:
     views = [_features(t["text"].combine_chunks(), t["source"].to_pylist(), t["lang"].to_pylist()) if len(t) else None for t in (labelled, unlabelled)]
     if views[0] is None:
         flat = View(np.zeros(1), np.ones(1), np.zeros(2), (0.0, 0.0))
-        return QualityModel(flat, flat, 10.0)
+        return QualityModel(flat, flat, -10.0)
     known, more = views[0], views[1] or tuple(x[:0] for x in views[0])
     y = (labelled["label"].to_numpy() > 0).astype(float)
     fitted = np.arange(len(y)) % 4 != 0
@@ -130,7 +135,7 @@ def _scores(model: QualityModel):
             if len(model.content.centre) == 1:
                 features = tuple(x[:, :1] for x in features)
             odds = [view.log_odds(x) for view, x in zip((model.content, model.metadata), features, strict=True)]
-            chance = [1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (sum(odds) - model.prior if model.content.calibration[0] else odds[0] + model.prior, *odds)]
+            chance = [1 / (1 + np.exp(-np.clip(x, -30, 30))) for x in (sum(odds) - model.prior, *odds)]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *map(pa.array, chance)], ["doc_id", "score", "content_score", "metadata_score"])
 
     return run
@@ -144,7 +149,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """doc_id, score (0 to 1, higher: better), content_score and metadata_score for every row of ``docs``.
 
     ``docs`` needs doc_id, text, source and lang. Nulls in source or lang are values
-    of their own, a null text is an empty one, and repeated rows score alike.
+    of their own, a null text is an empty one, and repeated rows score alike. A view that
+    tells nothing leaves the decision to the other; without any labels every document is kept.
     """
     return _columns(docs).mapInArrow(_scores(model), "doc_id long, score double, content_score double, metadata_score double")
 
@@ -154,5 +160,5 @@ def fitted_quality(docs: DataFrame, labels: DataFrame, rows: int = SAMPLE_ROWS)
     sample = labelled_sample(_columns(docs), labels, "quality", rows)
     ids = docs.select(F.col("doc_id").cast("long").alias("doc_id")).where("doc_id is not null").distinct()
     others = by_hash(ids.join(labels.select("doc_id"), "doc_id", "left_anti"), rows, seed=8)
-    unlabelled = _columns(docs).join(F.broadcast(others), "doc_id").limit(2 * rows)
+    unlabelled = affordable(_columns(docs).join(F.broadcast(others), "doc_id").limit(2 * rows).withColumn("label", F.lit(0)))
     return fit_quality(sample.toArrow(), unlabelled.toArrow())

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feeledger.llm.storage import stored
 
 #: Rows that a classifier is fitted on at most.
 SAMPLE_ROWS = 8_000
-#: Longer texts are left out of samples (never out of scoring).
-SAMPLE_CHARS = 20_000
+#: Characters that a sample has at most beyond its first document, since the driver holds it. Texts are taken whole.
+SAMPLE_CHARS = 24_000_000
 #: Documents that a sample of every label may have of each one, however many labels there are.
 LABEL_ROWS = 100
-_PARTS = 1_000_000
 
 
 def held_out(doc_id: Column) -> Column:
@@ -21,32 +20,48 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 3 == 1, F.lit(False))
 
 
+def _place(seed: int) -> Column:
+    """A number from 0 to 1 for each doc_id, the same each time."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
+
+
 def by_hash(df: DataFrame, rows: int, seed: int = 7) -> DataFrame:
     """About ``rows`` rows of ``df``, the same ones each time, chosen by a hash of doc_id."""
-    share = min(1.0, rows / max(1, df.count()))
-    return df.where(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(_PARTS)) < int(share * _PARTS)).limit(2 * rows)
+    return df.where(_place(seed) < rows / max(1, df.count())).limit(2 * rows)
+
+
+def affordable(sample: DataFrame) -> DataFrame:
+    """As many documents of a sample (doc_id, text and label) as ``SAMPLE_CHARS`` allow, taken from all labels in turn.
+
+    Long texts are as likely to stay as short ones. The sample is stored; only the lengths
+    of its texts, whose number is bounded, are added up in one task.
+    """
+    sample = stored(sample.withColumn("row", F.monotonically_increasing_id()), "sample")
+    turn = F.row_number().over(Window.partitionBy("label").orderBy(_place(9), "row"))
+    sizes = sample.select("row", "doc_id", "label", F.char_length("text").alias("size")).withColumn("turn", turn)
+    before = F.sum("size").over(Window.orderBy("turn", _place(9), "row")) - F.col("size")
+    kept = sizes.withColumn("before", before).where(F.coalesce("before", F.lit(0)) < SAMPLE_CHARS).select("row")
+    return sample.join(F.broadcast(kept), "row").drop("row")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """The columns of ``docs`` and ``label`` for at most about ``rows`` labelled documents that are not held out."""
     usable = labels.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = by_hash(usable.groupBy("doc_id").agg(F.max(label).alias("label")), rows)
-    short = docs.where(F.char_length("text") <= SAMPLE_CHARS)
-    return short.join(F.broadcast(chosen), "doc_id").limit(2 * rows)
+    return affordable(docs.join(F.broadcast(chosen), "doc_id").limit(2 * rows))
 
 
 def sample_of_every_label(docs: DataFrame, label: str, rows: int = SAMPLE_ROWS) -> DataFrame:
     """doc_id, text and label of documents that are not held out, with every label that such a document with letters has.
 
     Labels are counted over all documents. Each label gets an equal part of ``rows``, but
-    at least ``LABEL_ROWS``: about so many of its documents, or all if it has fewer. Of
-    long texts the first ``SAMPLE_CHARS`` characters are taken.
+    at least ``LABEL_ROWS``: about so many of its documents, or all if it has fewer.
     """
     usable = docs.where(F.col(label).isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
-    usable = usable.select("doc_id", F.left("text", F.lit(SAMPLE_CHARS)).alias("text"), F.col(label).alias("label")).where(F.col("text").rlike(r"\p{L}"))
+    usable = usable.select("doc_id", "text", F.col(label).alias("label")).where(F.col("text").rlike(r"\p{L}"))
     labelled = stored(usable.select("doc_id", "label").distinct(), "labelled")
     counts = stored(labelled.groupBy("label").agg(F.count("*").alias("documents")), "label_counts")
     most = max(LABEL_ROWS, rows // max(1, counts.count()))
-    place = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(7)), 11) / F.lit(float(1 << 53))
-    chosen = labelled.join(F.broadcast(counts), "label").where(place * F.col("documents") < most).select("doc_id", "label")
-    return usable.join(F.broadcast(chosen), ["doc_id", "label"]).dropDuplicates(["doc_id", "label"]).select("doc_id", "text", "label")
+    chosen = labelled.join(F.broadcast(counts), "label").where(_place(7) * F.col("documents") < most).select("doc_id", "label")
+    sample = usable.join(F.broadcast(chosen), ["doc_id", "label"]).dropDuplicates(["doc_id", "label"])
+    return affordable(sample.select("doc_id", "text", "label"))

@@ -24,6 +24,8 @@ SLOTS = 1 << 18
 #: An n-gram counts as evidence if at least so many toxic documents have it, and if it is so many deviations more common there.
 LEAST_DOCUMENTS, LEAST_DEVIATIONS = 3, 6.0
 THRESHOLD = 0.7
+#: Sentences below this probability count together as one, so that a long text is not toxic for its length.
+WEAK = 0.1
 
 _ENDS = np.zeros(256, bool)
 _ENDS[list(b".!?\n")] = True
@@ -114,7 +116,12 @@ def _scores(model: ToxicityModel, threshold: float):
                 cuts, starts = _sentences(data, offsets)
                 logit = segment_sums(sum((model.weights[x] for x in _slots(data)), np.zeros(len(data), np.float32)), cuts)
                 toxic = 1 / (1 + np.exp(-np.clip(logit.astype(float) + model.bias, -30, 30)))
-                score = -np.expm1(segment_sums(np.log1p(-np.minimum(toxic, 1 - 1e-12)), starts))
+                clean = np.log1p(-np.minimum(toxic, 1 - 1e-12))
+                weak = toxic < WEAK
+                at_rest = -np.log1p(np.exp(np.clip(model.bias, -30, 30)))
+                quiet = segment_sums(np.stack([clean * weak, weak], 1).astype(float), starts)
+                quiet = np.where(quiet[:, 1] > 0, quiet[:, 0] / np.maximum(1, quiet[:, 1]), at_rest)
+                score = -np.expm1(segment_sums(clean * ~weak, starts) + quiet)
                 worst = [[] for _ in score]
                 for k in np.flatnonzero(toxic >= threshold):
                     worst[np.searchsorted(starts, k, "right") - 1].append(data[cuts[k] : cuts[k + 1]].tobytes().decode(errors="replace").strip())
@@ -129,7 +136,8 @@ def _scores(model: ToxicityModel, threshold: float):
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
     """doc_id, score from 0 to 1, and the sentences that are toxic by themselves, for every row of ``docs``.
 
-    A null or empty text has no sentence and scores 0. Only ``doc_id`` and ``text``
+    Sentences that are hardly toxic count with their mean only. A null or empty text scores
+    like a sentence without any sign, and so does every text if there were no labels. Only ``doc_id`` and ``text``
     are read, and the id is passed through unused. Repeated rows score alike.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

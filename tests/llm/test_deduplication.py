@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from feeledger.llm.line_dedup import without_shared_lines
+from feeledger.llm.line_dedup import FAN_IN, LineStore, without_shared_lines
 from feeledger.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from feeledger.llm.winnowing import RUN_WORDS, WINDOW, chosen_hashes, edited_fingerprints, with_fingerprint
 
@@ -114,3 +114,24 @@ def test_copied_passages_without_spaces_share_a_fingerprint(spark):
 def test_empty_tables(spark, docs):
     none = docs.where("false")
     assert near_duplicate_classes(none).count() == without_shared_lines(none).count() == edited_fingerprints(none).count() == 0
+
+
+def test_later_batches_are_checked_against_merged_runs(spark):
+    """A line that earlier runs made frequent is known when the next batch comes, and is not counted again."""
+    store = LineStore(min_documents=2)
+    for k in range(FAN_IN):
+        store.add(spark.createDataFrame([([1, 100 + k],)], "hashes array<long>"))
+    assert [r.line for r in store.frequent_lines().collect()] == [1] and not store.levels[0]
+    store.add(spark.createDataFrame([([1, 100],)], "hashes array<long>"))
+    assert [r.line for r in store.levels[0][0].collect()] == [100]
+    assert sorted(r.line for r in store.finish().collect()) == [1, 100]
+
+
+def test_documents_may_have_columns_of_any_name(spark):
+    # made-up documents
+    names = ["shared", "marked", "kept", "kept_text", "n_lines", "n_dropped", "row", "a.b", "line"]
+    docs = spark.createDataFrame([(k, f"same\nown {k}", *names) for k in range(12)], ["doc_id", "text", *names])
+    found = without_shared_lines(docs)
+    assert sorted(r["kept_text"] for r in found.collect()) == sorted(f"own {k}" for k in range(12))
+    assert set(found.columns) == set(docs.columns)
+    assert found.first()["a.b"] == "a.b"

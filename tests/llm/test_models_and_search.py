@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from feeledger.llm import jobs
 from feeledger.llm.html_text import main_texts
 from feeledger.llm.language import fitted_language, predict_language
 from feeledger.llm.nearest import nearest_vectors
 from feeledger.llm.page_tree import main_blocks, read_page
+from feeledger.llm.quality import fitted_quality, score_quality
+from feeledger.llm.samples import labelled_sample
+from feeledger.llm.toxicity import fitted_toxicity, score_toxicity
 
 
 def _labelled(spark, found, folder):
@@ -53,6 +57,50 @@ def test_scores_of_odd_tables(spark, data_dir):
         assert len(rows) == total and rows.score.between(0, 1).all()
 
 
+def test_long_texts_are_not_toxic_for_their_length(spark, data_dir):
+    folder = f"{data_dir}/sf0.1"
+    docs, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    model = fitted_toxicity(docs, labels)
+    clean = docs.join(labels.where("toxic = 0"), "doc_id").where("lang = 'en'").orderBy("doc_id").limit(300)
+    joined = clean.groupBy(F.expr("doc_id % 3").alias("doc_id")).agg(F.array_join(F.collect_list("text"), "\n").alias("text"))
+    assert joined.agg(F.min(F.length("text"))).first()[0] > 50_000
+    assert score_toxicity(joined, model).where("score >= 0.5").count() == 0
+
+
+def test_without_labels_every_document_scores_alike(spark):
+    # made-up texts
+    rows = [(1, "One harmless sentence. " * 500, "en", "a"), (2, "Short one.", None, None), (3, "", "en", "b"), (4, None, "xx", "b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    labels = spark.createDataFrame([(1, None, None), (9, 1, 1)], "doc_id long, quality int, toxic int")
+    toxic = score_toxicity(docs, fitted_toxicity(docs, labels)).toPandas().score
+    assert toxic.max() < 0.01 and toxic.max() - toxic.min() < 1e-6
+    assert score_quality(docs, fitted_quality(docs, labels)).where("score < 0.9").count() == 0
+    unknown = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert {r.lang_pred for r in predict_language(unknown, fitted_language(unknown)).collect()} == {"und"}
+    for empty in (score_toxicity(docs, fitted_toxicity(docs.limit(0), labels)), score_quality(docs, fitted_quality(docs.limit(0), labels))):
+        assert empty.count() == 4
+    assert predict_language(docs.limit(0), fitted_language(docs.limit(0))).collect() == []
+
+
+def test_metadata_decides_where_content_tells_nothing(spark):
+    # made-up texts of random words; only the source tells good from poor
+    random = np.random.default_rng(4)
+    for _ in range(3):
+        rows = [(k, " ".join(random.choice(["ab", "cd", "ef", "gh"], 30)), "en", "good" if k % 2 else "poor") for k in range(900)]
+        docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+        labels = docs.selectExpr("doc_id", "int(source = 'good') AS quality")
+        scored = score_quality(docs, fitted_quality(docs, labels)).join(labels, "doc_id")
+        assert scored.where("int(score >= 0.5) = quality").count() >= 890
+
+
+def test_samples_hold_long_texts_and_are_never_empty(spark):
+    # made-up documents, all of them long
+    docs = spark.range(40).selectExpr("id AS doc_id", "repeat('long text ', 200000) AS text")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic")
+    sample = labelled_sample(docs, labels, "toxic").selectExpr("label", "length(text) AS size").toPandas()
+    assert set(sample.label) == {0, 1} and set(sample["size"]) == {2_000_000} and 12 <= len(sample) <= 13
+
+
 def test_page_text_without_furniture(spark):
     # made-up pages of one site: a box without telling names recurs on all of them
     page = (
@@ -73,6 +121,8 @@ def test_skipped_elements_end_where_they_close():
     # made-up pages
     for tag in ("<svg width='1'/>", "<svg/>", "<video src=a>", "<button>", "<video-player>", "<svg-icon name='x'>", "<script src='a.js'/>", "<title-bar>"):
         assert _page_text(f"<p>one</p>{tag}<p>two</p><svg><text>no</text></svg><p>three</p>") == "one\ntwo\nthree", tag
+    assert _page_text("<p>Let <math><mi>x</mi><annotation>x</annotation></math> be 2") == "Let x be 2"
+    assert _page_text("<div>text " * 10_000).count("text") == 10_000
     assert _page_text("<p>a <svg><svg>no</svg>no</svg><iframe src=/x/>no</iframe>b</p><script>'<p>no") == "a b"
 
 
@@ -91,7 +141,14 @@ def test_boxes_on_few_pages_of_a_large_site_go_and_copies_of_a_page_stay(spark):
     rows = [(k, f"https://a.example/{k}", f"<article><p>Text of page {k} and more of it.</p><div><p>Box {k % 10}</p></div></article>") for k in range(150)]
     copied = "<article><div>First part</div><div>Second part</div><div>Third part</div></article>"
     rows += [(1000 + k, f"https://a.example/copy/{k}", copied) for k in range(40)]
-    found = {r.page_id: r.text for r in main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    # another large site, where ten of a thousand articles share a list
+    shared = "<ul><li>Flour</li><li>Milk</li></ul>"
+    rows += [(2000 + k, f"https://b.example/{k}", f"<article><p>Recipe {k} and how it is made.</p>{shared if k < 10 else ''}</article>") for k in range(1000)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r.page_id: r.text for r in main_texts(pages).collect()}
+    for k in range(1000):
+        assert found.pop(2000 + k) == f"Recipe {k} and how it is made." + "\nFlour\nMilk" * (k < 10)
+    assert main_texts(pages.limit(0)).collect() == []
     assert found == {k: f"Text of page {k} and more of it." for k in range(150)} | {1000 + k: "First part\nSecond part\nThird part" for k in range(40)}
 
 
@@ -99,7 +156,7 @@ def test_nearest_vectors_equal_brute_force(spark):
     random = np.random.default_rng(2)
     vectors = np.round(random.normal(size=(600, 8)), 1)
     vectors[100:160] = vectors[100]
-    rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(600, None), (601, [0.0] * 8), (602, [float("nan")] * 8), (603, [None] + [1.0] * 7), (None, [1.0] * 8)]
+    rows = [(k, v.tolist()) for k, v in enumerate(vectors)] + [(600, None), (601, [0.0] * 8), (602, [float("nan")] * 8), (603, [None] + [1.0] * 7), (None, [1.0] * 8), (605, [9.0] * 3)]
     table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     found = {}
     for r in nearest_vectors(table, table.where("vec_id % 20 = 0"), k=20).orderBy("query_id", "rank").collect():

@@ -11,6 +11,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
+from feeledger.llm.byte_bpe import added_tokens
 from feeledger.llm.packing import pack_documents
 from feeledger.llm.packing_plan import plan_sequences
 from feeledger.llm.pieces import decode_pieces, encode_pieces
@@ -23,7 +24,7 @@ def texts():
     random.seed(3)
     parts = [" ", "  ", "\n", "\t", "the", "in", "er", "Ab", "é", "日本", "🙂", "12", "'s", "<|endoftext|>"]
     made = ["".join(random.choices(parts, k=random.choice([1, 5, 60, 900]))) for _ in range(150)]
-    return [None, "", " ", "x" * 30_000, *made, made[0]]
+    return [None, "", " ", "x" * 30_000, "a\0b \0\0 c", "a" + " " * 1_000_000 + "b", *made, made[0]]
 
 
 def test_piece_ids_equal_the_library_and_decode(spark, texts):
@@ -39,9 +40,10 @@ def test_piece_ids_equal_the_library_and_decode(spark, texts):
 def test_packed_pieces_hold_all_tokens_and_fill_sequences(spark, texts):
     ranks = Path(tokenizer_file("byte_bpe_50k.tiktoken")).read_bytes()
     library = Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
-    library.encode_special_tokens = True
+    added = added_tokens(Path(tokenizer_file("byte_bpe_50k.json")).read_bytes())
+    assert added == {"<|endoftext|>": 50256}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    rows = pack_documents(docs, ranks, capacity=256).orderBy("doc_id", "piece").collect()
+    rows = pack_documents(docs, ranks, capacity=256, added=added).orderBy("doc_id", "piece").collect()
     for k, text in enumerate(texts):
         own = [r for r in rows if r.doc_id == k]
         assert sum((r.ids for r in own), []) == library.encode(text or "", add_special_tokens=False).ids + [0]
