@@ -19,6 +19,7 @@ from feeledger.jobs.common import batch_date, kept, kept_location, ledger, openi
 from feeledger.operators import balances, intake
 from feeledger.operators.ids import assign_ids as assign_ids_op
 from feeledger.operators.quality import check_no_overpayment
+from feeledger.plans.enforcement import enforce_rules
 from feeledger.plans.posting import post_forms, utc_day
 from feeledger.plans.totals import follow_ledger
 from feeledger.session import shared_root
@@ -448,3 +449,12 @@ ledger_sales AS (SELECT * FROM customer_sales UNION ALL SELECT * EXCLUDE (reques
 pay AS ({APPLY_PAYMENT_CHANGES_SQL}),
 touched AS (SELECT old_sale_id AS sale_id FROM payment_changes UNION ALL SELECT new_sale_id FROM payment_changes)
 """).replace("FROM customer_sales s", "FROM ledger_sales s") + ") GROUP BY branch_id, sale_date"
+
+
+def enforce_ledger_rules(spark: SparkSession, root: str) -> DataFrame:
+    """The sales that keep the ledger's rules, with balances from the payments that do; the rest is set aside."""
+    shared_root(spark)
+    t = ledger(spark, root)
+    out = kept_location(spark, root, "enforced")
+    write_tables(spark, enforce_rules(t.sales, t.payments, t.branches), out)
+    return read_current(spark, out, "customer_sales")
