@@ -1,12 +1,12 @@
-"""Jobs about customers and for staff: matching, suggestions, notices of closed and reopened bills."""
+"""Jobs about customers and for staff: matching, suggestions, bills likely to be paid on, notices of closed and reopened bills."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feeledger.jobs.common import kept, kept_location, ledger, table
+from feeledger.jobs.common import kept, kept_location, ledger, snapshot_date, table
 from feeledger.jobs.ledger import APPLY_PAYMENT_CHANGES_SQL
-from feeledger.operators import customers
+from feeledger.operators import customers, likelihood
 from feeledger.operators.balances import merge_payment_log
 from feeledger.plans.notices import COLUMNS, changed_statuses, notices, queue_notices
 from feeledger.session import shared_root
@@ -56,6 +56,27 @@ FROM s QUALIFY rank <= 3
 """
 
 
+def payment_likelihood(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each open bill is to be paid on in the 30 days after the latest payment.
+
+    Two more tables are published with it: ``payment_record``, the past that this was learnt from, and
+    ``likelihood_report``, how well the same method foretold the last 30 days from what was known before them.
+    """
+    t = ledger(spark, root)
+    as_of = snapshot_date(t.payments)
+    out = kept_location(spark, root, "likelihood")
+    write_tables(
+        spark,
+        {"payment_record": likelihood.payment_record(t.sales, t.payments, as_of)},
+        out,
+        derive=lambda new: {
+            "payment_likelihood": likelihood.payment_likelihood(t.sales, t.payments, as_of, new["payment_record"]),
+            "likelihood_report": likelihood.likelihood_report(new["payment_record"]),
+        },
+    )
+    return read_current(spark, out, "payment_likelihood")
+
+
 def status_notices(spark: SparkSession, root: str) -> DataFrame:
     """All notices of bills that payment changes closed or reopened, queued as one message per user.
 
