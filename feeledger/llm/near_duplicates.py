@@ -12,6 +12,9 @@ Jaccard similarity of at least the threshold; classes are the connected componen
    are confirmed on the full sets, and the links give first components.
 4. Documents that share a bucket but not yet a component are then compared as well,
    by finer sketches, so no link between components is missed.
+5. In a bucket where many documents stay apart, as texts made from one form do, comparing
+   each with each would take too long. Two similar sets must have one of their rarest
+   shingles in common, so there only documents that share such a shingle are compared.
 """
 
 from __future__ import annotations
@@ -21,6 +24,8 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +36,10 @@ from feeledger.llm.text_arrays import BLOCK_BYTES, mix, text_blocks, word_hashes
 BANDS, BAND_ROWS = 24, 4
 #: MinHash samples and bits of every document's sketch, and of the finer one that only documents left over get.
 COARSE, FINE = (192, 512), (2048, 8192)
+#: Documents outside a bucket's largest component that are compared with the whole bucket; above it, rare shingles choose the pairs.
+APART = 100
+#: Shingles are counted in this many slots, to tell rare ones from common ones.
+SLOTS = 1 << 16
 FACTORS = mix(np.arange(1001, 1001 + FINE[0], dtype=np.uint64)) | np.uint64(1)
 
 SIGNATURE_SCHEMA = "doc_id long, n_shingles long, set_hash long, set_hash_2 long, bands array<long>, sketch array<long>"
@@ -128,6 +137,58 @@ def _fine_sketches(size: int):
     return run
 
 
+def _rarest_shingles(common: Broadcast, percent: int):
+    """Arrow batches of (doc_id, component, shingles) to the rarest shingles of each set, one a row.
+
+    With shingles in one order for all sets, the first that two similar sets share comes early
+    in both: before so many are left that the rest is too small. In the smaller set it comes
+    earlier still, which ``leads`` marks. ``left`` counts the shingles from this one on.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = pc.list_value_length(batch.column("shingles")).to_numpy()
+            shingles = batch.column("shingles").flatten().to_numpy()
+            row = np.repeat(np.arange(len(sizes)), sizes)
+            shingles = shingles[np.lexsort((shingles, common.value[shingles & (SLOTS - 1)], row))]
+            size = sizes[row].astype(np.int64)
+            left = size - (np.arange(len(row)) - (np.cumsum(sizes) - sizes)[row])
+            early = 100 * left >= percent * size
+            leads = (100 + percent) * left >= 2 * percent * size
+            ids, components = (batch.column(c).take(pa.array(row[early])) for c in ("doc_id", "component"))
+            yield pa.RecordBatch.from_arrays(
+                [ids, components, *(pa.array(x[early]) for x in (shingles, size, left, leads))], ["doc_id", "component", "shingle", "size", "left", "leads"]
+            )
+
+    return run
+
+
+def _pairs_by_rare_shingles(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of documents of different components that share a rare shingle; no similar pair is missing.
+
+    ``sets`` has doc_id, component and shingles.
+    """
+    spark = sets.sparkSession
+    slots = sets.select(F.explode("shingles").alias("shingle")).groupBy(F.col("shingle").bitwiseAND(SLOTS - 1).alias("slot")).count().toArrow()
+    common = np.zeros(SLOTS, np.int64)
+    common[slots["slot"].to_numpy()] = slots["count"].to_numpy()
+    schema = "doc_id long, component long, shingle long, size long, left long, leads boolean"
+    rare = stored(sets.mapInArrow(_rarest_shingles(spark.sparkContext.broadcast(common), percent), schema), "rare_shingles")
+    held = rare.groupBy("shingle", "component").agg(F.count("*").alias("members"))
+    held = held.groupBy("shingle").agg(F.max_by("component", "members").alias("main"), F.count("*").alias("components"))
+    rare = stored(rare.join(held.where("components > 1").drop("components"), "shingle"), "shared_rare_shingles")
+    outside = F.col("component") != F.col("main")
+
+    def meeting(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+        one, two = smaller.where("leads").alias("s"), larger.alias("l")
+        sizes = (F.col("s.size") <= F.col("l.size")) & (F.col("s.component") != F.col("l.component"))
+        enough = (100 + percent) * F.least("s.left", "l.left") >= percent * (F.col("s.size") + F.col("l.size"))
+        found = one.join(two, (F.col("s.shingle") == F.col("l.shingle")) & sizes & enough)
+        return found.select(F.least("s.doc_id", "l.doc_id").alias("a"), F.greatest("s.doc_id", "l.doc_id").alias("b"))
+
+    return meeting(rare.where(outside), rare).unionByName(meeting(rare.where(~outside), rare.where(outside))).distinct()
+
+
 def sketch_distance_limit(similarity: float, sketch: tuple[int, int], deviations: float = 4.5) -> int:
     """The most differing bits that sketches of a pair with the given similarity show, but for a few cases in a million.
 
@@ -201,18 +262,27 @@ def near_duplicate_classes(docs: DataFrame, shingle_words: int = 5, percent: int
     # what shares a bucket but not yet a component
     labelled = buckets.select("bucket", "doc_id").join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "doc_id"))
-    mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rest = stored(labelled.join(mixed.select("bucket"), "bucket", "left_semi"), "unjoined")
+    held = labelled.groupBy("bucket", "component").agg(F.count("*").alias("members")).groupBy("bucket")
+    mixed = held.agg(F.max_by("component", "members").alias("main"), (F.sum("members") - F.max("members")).alias("apart")).where("apart > 0")
+    unjoined = stored(labelled.join(mixed, "bucket"), "unjoined")
+    rest = unjoined.where(F.col("apart") <= APART)
     left = stored(rest.select("doc_id").distinct(), "unjoined_ids")
     fine = texts.join(broadcast_if_small(left), "doc_id", "left_semi").mapInArrow(_fine_sketches(shingle_words), "doc_id long, fine array<long>")
     rest = stored(rest.join(unique, "doc_id").join(fine.dropDuplicates(["doc_id", "fine"]), "doc_id"), "unjoined_sketches")
-    one, two = (rest.select("bucket", *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "component", "bands", "sketch", "fine"))) for k in "ab")
+    one, two = (rest.select("bucket", *(F.col(c).alias(f"{c}_{k}") for c in ("doc_id", "component", "main", "bands", "sketch", "fine"))) for k in "ab")
+    one = one.where("component_a <> main_a")
+    apart = (F.col("component_b") == F.col("main_b")) & (F.col("component_a") != F.col("component_b")) | (F.col("component_a") < F.col("component_b"))
     # each pair once, in the first bucket that it shares, and only if the finer sketches are close as well
     once = F.array_min(F.array_intersect("bands_a", "bands_b")) == one["bucket"]
     closer = _fine_distance("fine_a", "fine_b") <= sketch_distance_limit(percent / 100, FINE)
-    across = one.join(two, (one["bucket"] == two["bucket"]) & (F.col("component_a") < F.col("component_b")) & near & once & closer)
+    across = one.join(two, (one["bucket"] == two["bucket"]) & apart & near & once & closer)
     across = across.withColumnsRenamed({"doc_id_a": "a", "doc_id_b": "b"})
     across = across.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    crowd = stored(unjoined.where(F.col("apart") > APART).select("doc_id", "component").distinct(), "crowd")
+    if not crowd.isEmpty():
+        crowded = texts.join(broadcast_if_small(crowd.select("doc_id")), "doc_id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "doc_id long, shingles array<long>")
+        pairs = _pairs_by_rare_shingles(stored(crowded.join(crowd, "doc_id"), "crowd_sets"), percent)
+        across = across.unionByName(pairs.join(sketches[0], "a").join(sketches[1], "b").where(near).select("a", "b"))
     more = _confirmed(across, texts, shingle_words, percent)
     found = connected_components(links.unionByName(more))
 

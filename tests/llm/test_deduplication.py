@@ -9,6 +9,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from feeledger.llm import near_duplicates
 from feeledger.llm.line_dedup import FAN_IN, LineStore, without_shared_lines
 from feeledger.llm.near_duplicates import near_duplicate_classes, without_near_duplicates
 from feeledger.llm.winnowing import RUN_WORDS, WINDOW, chosen_hashes, edited_fingerprints, with_fingerprint
@@ -135,3 +136,43 @@ def test_documents_may_have_columns_of_any_name(spark):
     assert sorted(r["kept_text"] for r in found.collect()) == sorted(f"own {k}" for k in range(12))
     assert set(found.columns) == set(docs.columns)
     assert found.first()["a.b"] == "a.b"
+
+
+def _filled_in_forms(number):
+    """Made-up texts of 100 words: 84 of a form in common and 16 of their own; every 50th is a close copy of the one before."""
+    random.seed(6)
+    form = [f"f{k}" for k in range(84)]
+    texts = []
+    for k in range(number):
+        if k % 50 == 49:
+            texts.append(texts[-1].rsplit(" ", 3)[0] + f" new{k} words{k} here{k}")
+        else:
+            texts.append(" ".join(form + [f"own{k}x{n}" for n in range(16)]))
+    return texts
+
+
+@pytest.mark.parametrize("apart", [0, 100])
+def test_close_copies_among_many_filled_in_forms(spark, monkeypatch, apart):
+    monkeypatch.setattr(near_duplicates, "APART", apart)
+    pairs = []
+    by_rare_shingles = near_duplicates._pairs_by_rare_shingles
+    monkeypatch.setattr(near_duplicates, "_pairs_by_rare_shingles", lambda *given: pairs.append(by_rare_shingles(*given)) or pairs[-1])
+    docs = spark.createDataFrame(list(enumerate(_filled_in_forms(1_000))), "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicate_classes(docs, 2).collect()}
+    assert found == {k: k - (k % 50 == 49) for k in range(1_000)}
+    assert pairs[0].count() <= 1_000
+
+
+@pytest.mark.parametrize("percent", [50, 80, 100])
+def test_similar_sets_share_a_rare_shingle(spark, percent):
+    random.seed(percent)
+    sets = []
+    for k in range(150):
+        base = sets[random.randrange(k)] if k % 3 else set()
+        kept = {x for x in base if random.random() < 0.93}
+        sets.append(kept | {random.randrange(-5_000, 300) for _ in range(random.randrange(1, 12))})
+    rows = [(k, k % 70, sorted(x)) for k, x in enumerate(sets)]
+    found = near_duplicates._pairs_by_rare_shingles(spark.createDataFrame(rows, "doc_id long, component long, shingles array<long>"), percent)
+    found = {tuple(r) for r in found.collect()}
+    similar = {(a, b) for b in range(150) for a in range(b) if a % 70 != b % 70 and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
+    assert similar <= found and (similar or percent == 100)
