@@ -8,7 +8,7 @@ from decimal import Decimal as D
 import pytest
 
 from feeledger.operators import sizing
-from feeledger.operators.quality import check_primary_keys, integrity_audit
+from feeledger.operators.quality import check_foreign_keys, check_primary_keys, integrity_audit
 from feeledger.schemas import BRANCHES, CUSTOMER_SALES, PAYMENT_SPLITS, USERS
 from tests.test_plans import plan
 
@@ -35,3 +35,9 @@ def test_keys_are_counted_a_bounded_number_to_a_task(tables, check):
     text = plan(found)
     assert "hashpartitioning(payment_id" in text and ", 13), REPARTITION_BY_NUM" in text
     assert [tuple(r) for r in found.collect()] == [("payment_splits", "primary_key", 7)] * 2
+
+
+def test_payments_meet_their_sales_a_bounded_number_to_a_task(tables):
+    found = check_foreign_keys(tables | {"customer_sales": tables["customer_sales"].where("sale_id <> 5")})
+    assert ", 13), REPARTITION_BY_NUM" in plan(found)
+    assert sorted(r["row_key"] for r in found.collect()) == [5, 65]
