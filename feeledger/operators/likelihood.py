@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feeledger.operators.sizing import tasks_for
+
 #: Days within which a payment is expected, and days between the looks back.
 PERIOD = 30
 #: How many periods of the past are learnt from, so that a year's seasons count alike.
@@ -21,14 +23,18 @@ def open_bills(sales: DataFrame, payments: DataFrame, as_of: Column, periods: in
 
     Columns: sale_id, periods_ago, pending_amount, started (whether anything was paid yet),
     waited (a class of waiting times, named by its least days) and paid_on (whether a payment
-    came within the next period; NULL for ``as_of`` itself). Payments are summed per sale
-    before they meet the sales, so a sale with very many of them is no task of its own.
+    came within the next period; NULL for ``as_of`` itself). Payments are summed per sale and
+    day first, so a sale with very many of them is no task of its own. The many sums of a
+    sale are kept for a bounded number of sales to a task.
     """
     days = [F.date_sub(as_of, PERIOD * k) for k in range(periods + 1)]
     known = [F.col("payment_date") <= day for day in days]
-    sums = [F.sum(F.when(seen, F.col("amount_paid"))).alias(f"paid_{k}") for k, seen in enumerate(known)]
+    sums = [F.sum(F.when(seen, F.col("amount_paid"))).cast("decimal(22,2)").alias(f"paid_{k}") for k, seen in enumerate(known)]
     lasts = [F.max(F.when(seen, F.col("payment_date"))).alias(f"last_{k}") for k, seen in enumerate(known)]
-    past = payments.groupBy("sale_id").agg(*sums, *lasts)
+    tasks = tasks_for(payments)
+    dealt = payments.select("sale_id", "payment_date", "amount_paid").repartition(tasks, "sale_id", "payment_date")
+    daily = dealt.groupBy("sale_id", "payment_date").agg(F.sum("amount_paid").alias("amount_paid"))
+    past = daily.repartition(tasks, "sale_id").groupBy("sale_id").agg(*sums, *lasts)
 
     def look(k: int) -> Column:
         last = F.col(f"last_{k}")
@@ -41,7 +47,7 @@ def open_bills(sales: DataFrame, payments: DataFrame, as_of: Column, periods: in
             (F.coalesce(F.col(f"last_{k - 1}") > days[k], F.lit(False)) if k else F.lit(None).cast("boolean")).alias("paid_on"),
         )
 
-    looks = sales.select("sale_id", "sale_date", "gross_sales").join(past, "sale_id", "left")
+    looks = sales.select("sale_id", "sale_date", "gross_sales").repartition(tasks, "sale_id").join(past, "sale_id", "left")
     looks = looks.select("sale_id", "sale_date", F.inline(F.array(*map(look, range(periods + 1)))))
     days_waited = F.col("days")
     waited = F.when(days_waited < 60, days_waited - days_waited % 5).when(days_waited < 360, days_waited - days_waited % 30).otherwise(360)

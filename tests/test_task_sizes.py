@@ -6,8 +6,10 @@ import datetime as dt
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from feeledger.operators import sizing
+from feeledger.operators.likelihood import open_bills
 from feeledger.operators.quality import check_foreign_keys, check_primary_keys, integrity_audit
 from feeledger.schemas import BRANCHES, CUSTOMER_SALES, PAYMENT_SPLITS, USERS
 from tests.test_plans import plan
@@ -41,3 +43,10 @@ def test_payments_meet_their_sales_a_bounded_number_to_a_task(tables):
     found = check_foreign_keys(tables | {"customer_sales": tables["customer_sales"].where("sale_id <> 5")})
     assert ", 13), REPARTITION_BY_NUM" in plan(found)
     assert sorted(r["row_key"] for r in found.collect()) == [5, 65]
+
+
+def test_bills_are_summed_a_bounded_number_to_a_task(tables):
+    found = open_bills(tables["customer_sales"], tables["payment_splits"], F.lit(DAY), 2)
+    assert ", 13), REPARTITION_BY_NUM" in plan(found)
+    assert {(r["periods_ago"], r["pending_amount"]) for r in found.collect()} == {(0, D("2.00"))}
+    assert found.count() == 60
