@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from feeledger.operators import sizing
 from feeledger.operators.likelihood import open_bills
 from feeledger.operators.quality import check_foreign_keys, check_primary_keys, integrity_audit
+from feeledger.plans.enforcement import enforce_rules
 from feeledger.schemas import BRANCHES, CUSTOMER_SALES, PAYMENT_SPLITS, USERS
 from tests.test_plans import plan
 
@@ -50,3 +51,9 @@ def test_bills_are_summed_a_bounded_number_to_a_task(tables):
     assert ", 13), REPARTITION_BY_NUM" in plan(found)
     assert {(r["periods_ago"], r["pending_amount"]) for r in found.collect()} == {(0, D("2.00"))}
     assert found.count() == 60
+
+
+def test_rules_are_enforced_a_bounded_number_of_payments_to_a_task(tables):
+    new = enforce_rules(tables["customer_sales"], tables["payment_splits"].where("payment_id <> 7"), tables["branches"])
+    assert ", 12), REPARTITION_BY_NUM" in plan(new["customer_sales"])
+    assert new["payment_splits"].count() == 118 and new["set_aside"].count() == 0
