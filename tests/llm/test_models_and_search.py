@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from feeledger.llm.language import fitted_language, predict_language
 from feeledger.llm.nearest import nearest_vectors
 from feeledger.llm.page_tree import main_blocks, read_page
 from feeledger.llm.quality import fitted_quality, score_quality
-from feeledger.llm.samples import labelled_sample
+from feeledger.llm.samples import fit_in_task, labelled_sample
 from feeledger.llm.toxicity import fitted_toxicity, score_toxicity
 
 
@@ -101,6 +103,22 @@ def test_samples_hold_long_texts_and_are_never_empty(spark):
     assert set(sample.label) == {0, 1} and set(sample["size"]) == {2_000_000} and 12 <= len(sample) <= 13
 
 
+def test_fitting_leaves_only_the_model_to_the_driver(spark, monkeypatch):
+    # made-up documents
+    docs = spark.range(400).selectExpr("id AS doc_id", "concat('some words ', id % 7, if(id % 2 = 0, ' gladly given', ' badly taken')) AS text", "'en' AS lang", "'s' AS source")
+    labels = docs.selectExpr("doc_id", "int(doc_id % 2) AS toxic", "int(doc_id % 2) AS quality")
+    process = fit_in_task(lambda one, two: (os.getpid(), len(one), len(two)), docs.limit(3), docs.limit(5))
+    assert process[0] != os.getpid() and process[1:] == (3, 5)
+
+    def refused(rows):
+        raise AssertionError("a sample was sent to the driver")
+
+    monkeypatch.setattr(type(docs), "toArrow", refused)
+    assert fitted_language(docs).languages == ["en"]
+    assert fitted_toxicity(docs, labels).weights.any()
+    assert fitted_quality(docs, labels).content.weights.any()
+
+
 def test_page_text_without_furniture(spark):
     # made-up pages of one site: a box without telling names recurs on all of them
     page = (
