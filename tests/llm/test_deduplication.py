@@ -176,3 +176,12 @@ def test_similar_sets_share_a_rare_shingle(spark, percent):
     found = {tuple(r) for r in found.collect()}
     similar = {(a, b) for b in range(150) for a in range(b) if a % 70 != b % 70 and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b])}
     assert similar <= found and (similar or percent == 100)
+
+
+def test_counting_shingles_makes_no_row_for_each_of_them(spark):
+    # made-up sets of one group of alike documents: 50 shingles that all have, and 2 of their own
+    sets = spark.range(0, 2000, 1, 4).selectExpr("concat(sequence(0L, 49L), array(1000 + 2 * id, 1001 + 2 * id)) AS shingles")
+    found = sets.mapInArrow(near_duplicates._slot_counts, "slot long, count long").toPandas()
+    assert len(found) == 4 * 50 + 2 * 2000
+    totals = found.groupby("slot")["count"].sum()
+    assert (totals[:50] == 2000).all() and (totals[50:] == 1).all() and totals.sum() == 52 * 2000
